@@ -7,6 +7,7 @@ partitions the rows and the UDF sees one batch at a time.
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -22,11 +23,18 @@ def label_key_py(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).lower()
 
 
-@pandas_udf("string")
-def _label_key(s: pd.Series) -> pd.Series:
-    return s.map(label_key_py, na_action="ignore")
+@functools.cache
+def _label_key_udf():
+    # Built on first use, since declaring a pandas UDF needs a running session. The
+    # batch function is self-contained so executors need not import this package.
+    def label_key_batch(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return s.map(lambda v: " ".join(ud.normalize("NFC", v).split()).lower(), na_action="ignore")
+
+    return pandas_udf(label_key_batch, "string")
 
 
 def label_key(c: Column | str) -> Column:
     """Column expression: the normalized form of a name or label (see ``label_key_py``)."""
-    return _label_key(F.col(c) if isinstance(c, str) else c)
+    return _label_key_udf()(F.col(c) if isinstance(c, str) else c)
