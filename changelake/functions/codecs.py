@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 # A plain integer: optional minus sign and decimal digits only.
 PLAIN_INTEGER = r"^-?[0-9]+$"
 
-# Standard padded base64: groups of four characters of the standard alphabet,
-# the last group possibly ending in one or two '=' signs.
-PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Standard padded base64: characters of the standard alphabet followed by at most
+# two '=' signs, the whole a multiple of four characters long.
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +55,8 @@ def wire_decimal(c: Column | str, precision: int = 15, scale: int = 2) -> Column
     signed = F.call_function("shiftright", F.conv(padded_hex, 16, -10).cast("long"), F.lit(64) - n * 8)
     unit = "0." + "0" * (scale - 1) + "1" if scale else "1"
     scaled = signed.cast("decimal(19,0)") * F.lit(unit).cast(f"decimal({scale + 1},{scale})")
-    valid = text.rlike(PADDED_BASE64) & (F.length(text) > 0) & (n >= 1) & (n <= 8)
+    size = F.length(text)
+    valid = (size > 0) & (size % 4 == 0) & text.rlike(BASE64_CHARS) & (n >= 1) & (n <= 8)
     return F.when(valid, scaled.try_cast(f"decimal({precision},{scale})"))
 
 
@@ -105,7 +106,7 @@ def body_text(c: Column | str = "value") -> Column:
 
 
 # JSON string literals, removed before the braces and brackets of a body are balanced.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def is_json_object(text: Column | str) -> Column:

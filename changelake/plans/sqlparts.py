@@ -50,3 +50,76 @@ CURRENT_MORADORES_SQL = current_sql(
     "moradores", "morador_id", "morador_id, nome, condominio_id, " + date_sql("data_registro") + " AS data_registro"
 )
 CURRENT_CONDOMINIOS_SQL = current_sql("condominios", "condominio_id", "condominio_id, nome, endereco")
+
+
+def _json_id(doc: str, field: str) -> str:
+    return f"(CASE WHEN json_type({doc}, '$.{field}') IN ('UBIGINT', 'BIGINT') THEN CAST({doc} ->> '$.{field}' AS BIGINT) END)"
+
+
+def _json_text(doc: str, field: str) -> str:
+    return f"({doc} ->> '$.{field}')"
+
+
+# Columns of each source table, with whether they are ids, for the SQL statements.
+TABLE_COLUMNS_SQL = {
+    "condominios": (("condominio_id", True), ("nome", False), ("endereco", False)),
+    "moradores": (("morador_id", True), ("nome", False), ("condominio_id", True), ("data_registro", False)),
+    "imoveis": (("imovel_id", True), ("tipo", False), ("condominio_id", True), ("valor", False)),
+    "transacoes": (
+        ("transacao_id", True), ("imovel_id", True), ("morador_id", True),
+        ("data_transacao", False), ("valor_transacao", False),
+    ),
+}
+TABLE_KEYS_SQL = {"condominios": "condominio_id", "moradores": "morador_id", "imoveis": "imovel_id", "transacoes": "transacao_id"}
+ALL_FIELDS_SQL = (
+    ("condominio_id", True), ("morador_id", True), ("imovel_id", True), ("transacao_id", True),
+    ("nome", False), ("endereco", False), ("tipo", False), ("valor", False),
+    ("data_registro", False), ("data_transacao", False), ("valor_transacao", False),
+)
+
+
+def _masked(doc: str, field: str, is_id: bool) -> str:
+    owners = [t for t, cols in TABLE_COLUMNS_SQL.items() if any(c == field for c, _ in cols)]
+    owners_sql = ", ".join(f"'{o}'" for o in owners)
+    value = _json_id(doc, field) if is_id else _json_text(doc, field)
+    return f"(CASE WHEN table_name IN ({owners_sql}) THEN {value} END)"
+
+
+def _row_id(doc: str) -> str:
+    whens = " ".join(f"WHEN '{t}' THEN {_json_id(doc, k)}" for t, k in TABLE_KEYS_SQL.items())
+    return f"(CASE table_name {whens} END)"
+
+
+# Parsed envelope changes: one row per parsable message with op r, c, u or d.
+ENVELOPE_LOG_SQL = (
+    "(SELECT table_name, op, lsn, commit_ms, capture_ms, kafka_partition, kafka_offset, kafka_timestamp, key, "
+    + _row_id("img") + " AS row_id, "
+    + ", ".join(_masked("img", f, i) + f" AS {f}" for f, i in ALL_FIELDS_SQL)
+    + " FROM (SELECT *, CASE WHEN op = 'd' THEN b -> '$.before' ELSE b -> '$.after' END AS img FROM ("
+    + "SELECT split_part(topic, '.', 3) AS table_name, \"partition\" AS kafka_partition, \"offset\" AS kafka_offset, "
+    + "\"timestamp\" AS kafka_timestamp, key, b, b ->> '$.op' AS op, "
+    + "try_cast(b ->> '$.source.lsn' AS BIGINT) AS lsn, try_cast(b ->> '$.source.ts_ms' AS BIGINT) AS commit_ms, "
+    + "try_cast(b ->> '$.ts_ms' AS BIGINT) AS capture_ms "
+    + "FROM (SELECT *, try(decode(value)) AS b FROM envelope_feed "
+    + "WHERE topic IN ('dbserver1.public.condominios', 'dbserver1.public.moradores', "
+    + "'dbserver1.public.imoveis', 'dbserver1.public.transacoes')) "
+    + "WHERE b IS NOT NULL AND json_valid(b) AND json_type(b) = 'OBJECT') "
+    + "WHERE op IN ('r', 'c', 'u', 'd')))"
+)
+
+# Decoded state columns of a folded change log, in output order.
+STATE_SELECT_SQL = (
+    "table_name, row_id, lsn, kafka_offset, nome, endereco, condominio_id, "
+    + date_sql("data_registro") + " AS data_registro, tipo, "
+    + amount_sql("valor") + " AS valor, imovel_id, morador_id, "
+    + date_sql("data_transacao") + " AS data_transacao, "
+    + amount_sql("valor_transacao") + " AS valor_transacao"
+)
+
+
+def folded_sql(where: str = "TRUE") -> str:
+    """Last change per (table, key) of the envelope log, deletes included."""
+    return (
+        f"(SELECT * FROM {ENVELOPE_LOG_SQL} WHERE row_id IS NOT NULL AND {where} "
+        "QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY lsn DESC, kafka_offset DESC) = 1)"
+    )
