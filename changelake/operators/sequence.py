@@ -134,3 +134,38 @@ def asof_lookup(
     joined = _join_back(queries, per_bucket, ["_k"])
     hit = F.coalesce(F.col("_in_bucket"), F.col("_before"))
     return joined.select(*[F.col("_left")[c].alias(c) for c in left_cols], hit["v"].alias(out))
+
+
+def prior_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same key with a smaller ``order``."""
+    df = df.withColumn("_b", _bucket(order, bucket_width))
+    w = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_in", F.max(value).over(w))
+    per_bucket = df.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*_summary_keys(keys), F.max("_bmax").over(wb).alias("_before"))
+    joined = _join_back(df, per_bucket, keys)
+    return joined.withColumn(out, F.greatest("_in", "_before")).drop("_b", "_in", "_before")
+
+
+def dense_positions(df: DataFrame, order: Sequence[str], bucket_col: str, out: str) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... over all rows in ``order`` (which must sort by ``bucket_col`` first),
+    without gathering the rows into one task.
+
+    Rows are numbered within each bucket in parallel; a table of per-bucket counts (one row
+    per bucket) gives each bucket its starting offset.
+    """
+    w = Window.partitionBy(bucket_col).orderBy(*order)
+    df = df.withColumn("_rn", F.row_number().over(w))
+    counts = df.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col(bucket_col).alias("_s_b"), F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_start"))
+    out_df = df.join(starts, df[bucket_col] == starts["_s_b"], "left")
+    return out_df.withColumn(out, F.col("_start") + F.col("_rn")).drop("_s_b", "_start", "_rn")
