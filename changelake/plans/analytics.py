@@ -384,3 +384,34 @@ SELECT t.transacao_id, t.imovel_id, t.morador_id, p.condominio_id AS property_co
 FROM {_T} t JOIN {_P} p ON t.imovel_id = p.imovel_id JOIN {_R} r ON t.morador_id = r.morador_id
 WHERE p.condominio_id IS NOT NULL AND r.condominio_id IS NOT NULL AND p.condominio_id <> r.condominio_id
 """
+
+
+def resident_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residents whose building complex changed between consecutive landed versions of their row."""
+    from changelake.operators import sequence
+    from changelake.sources.readers import read_raw
+    from changelake.spec import MORADORES
+
+    raw = read_raw(spark, tables_dir, MORADORES).where(F.col("morador_id").isNotNull())
+    versions = raw.dropDuplicates(["kafka_partition", "kafka_offset"]).select(
+        "morador_id", "kafka_offset", "kafka_timestamp", "condominio_id"
+    )
+    with_prev = sequence.previous_value(
+        versions, ["morador_id"], "kafka_offset", "condominio_id", "from_condominio", present_flag="_has_prev"
+    )
+    moved = with_prev.where(F.col("_has_prev") & ~F.col("from_condominio").eqNullSafe(F.col("condominio_id")))
+    return moved.select(
+        "morador_id",
+        F.col("kafka_timestamp").alias("moved_at"),
+        "from_condominio",
+        F.col("condominio_id").alias("to_condominio"),
+    )
+
+
+RESIDENT_MOVES_SQL = """
+SELECT morador_id, kafka_timestamp AS moved_at, prev AS from_condominio, condominio_id AS to_condominio
+FROM (SELECT *, lag(condominio_id) OVER w AS prev, row_number() OVER w AS rn
+      FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM moradores WHERE morador_id IS NOT NULL)
+      WINDOW w AS (PARTITION BY morador_id ORDER BY kafka_offset))
+WHERE rn > 1 AND prev IS DISTINCT FROM condominio_id
+"""
