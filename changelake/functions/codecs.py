@@ -105,21 +105,34 @@ def body_text(c: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-# JSON string literals, removed before the braces and brackets of a body are balanced.
+# JSON string literals (unrolled and possessive, so long strings do not recurse).
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+def _without(t: Column, chars: str) -> Column:
+    for ch in chars:
+        t = F.replace(t, F.lit(ch), F.lit(""))
+    return t
+
+
+def _balanced(t: Column) -> Column:
+    # Byte-level replace is much cheaper than translate or a regex here.
+    return F.length(_without(t, "{[")) == F.length(_without(t, "}]"))
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one complete JSON object (no trailing garbage, no duplicate keys)."""
+    """True when the text is one complete JSON object: valid JSON, an object at the root,
+    nothing but white space after it, no duplicate keys.
+
+    Spark's JSON readers stop after the first complete value, so trailing text (``{}}``)
+    is caught by balancing braces and brackets outside string literals. The balance is
+    first taken over the raw text (cheap); only text whose raw count is unbalanced, which
+    is rare, is recounted with its string literals removed.
+    """
     t = _col(text)
-    parsed = F.try_parse_json(t)
-    skeleton = F.regexp_replace(t, _JSON_STRING, "")
-    opens = F.length(skeleton) - F.length(F.regexp_replace(skeleton, r"[\{\[]", ""))
-    closes = F.length(skeleton) - F.length(F.regexp_replace(skeleton, r"[\}\]]", ""))
-    return F.coalesce(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & (opens == closes)
-        & F.regexp_replace(t, r"\s+$", "").endswith("}"),
-        F.lit(False),
-    )
+    # Valid JSON whose first character is '{' has an object at its root.
+    is_object = F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{")
+    # The two-argument rtrim takes the characters to trim first.
+    ends_with_brace = F.call_function("rtrim", F.lit(" \t\n\r"), t).endswith("}")
+    balanced = F.when(_balanced(t), F.lit(True)).otherwise(_balanced(F.regexp_replace(t, _JSON_STRING, "")))
+    return F.when(is_object & ends_with_brace, balanced).otherwise(F.lit(False))

@@ -48,8 +48,22 @@ def read_raw(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame
 
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Kafka-shaped feed table, as a batch."""
-    return read_table(spark, tables_dir, name).select(*KAFKA_SCHEMA.fieldNames())
+    """A Kafka-shaped feed table, as a batch.
+
+    Parsing message bodies is CPU-heavy. When the scan has fewer splits than the
+    session has cores (a few large row groups), the messages are spread over the
+    cores first; a scan with enough splits is left as it is.
+    """
+    feed = read_table(spark, tables_dir, name).select(*KAFKA_SCHEMA.fieldNames())
+    return spread(spark, feed)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores if it has fewer partitions than cores."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
