@@ -61,6 +61,17 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert df.count() > 0
 
 
-def test_topic_filter_reaches_the_scan(spark, sf0001):
-    text = plan(changelog.change_log(spark, sf0001))
+def test_topic_filter_reaches_the_scan(spark, sf0001, workdir):
+    # A feed in as many files as cores: no spreading, so the topic filter reaches the scan.
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{sf0001}/envelope_feed.parquet").repartition(cores).write.parquet(f"{workdir}/envelope_feed.parquet")
+    text = plan(changelog.change_log(spark, workdir))
+    assert "RoundRobinPartitioning" not in text
     assert "PushedFilters: [In(topic" in text or "PushedFilters: [IsNotNull(topic), In(topic" in text
+
+
+def test_small_feed_is_parsed_after_spreading(spark, sf0001):
+    text = plan(changelog.change_log(spark, sf0001))
+    spread_at = text.index("RoundRobinPartitioning")
+    assert "from_json" not in text[spread_at:]
+    assert "parseJson" not in text[spread_at:]
