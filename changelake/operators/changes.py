@@ -131,7 +131,8 @@ def _key_by_table(catalog: Catalog, table: Column, pick) -> Column:
     return expr
 
 
-def envelope_changes(feed: DataFrame, catalog: Catalog, ops: Sequence[str] = CHANGE_OPS) -> DataFrame:
+def envelope_changes(feed: DataFrame, catalog: Catalog, ops: Sequence[str] = CHANGE_OPS,
+                     tables: Sequence[str] | None = None) -> DataFrame:
     """Parse change envelopes into one wire-encoded change row per message.
 
     Keeps messages on the catalog's envelope topics whose body is a JSON object with
@@ -139,8 +140,10 @@ def envelope_changes(feed: DataFrame, catalog: Catalog, ops: Sequence[str] = CHA
     snapshot, kafka_partition, kafka_offset, kafka_timestamp, key, row_id`` and every
     landing column. Row columns take the ``after`` image, or ``before`` for a delete
     (which may hold only the key); columns the table does not declare are NULL.
+    ``tables`` limits the parse to those tables' topics.
     """
-    topics = [t.envelope_topic(catalog.envelope_prefix) for t in catalog.tables]
+    wanted = catalog.tables if tables is None else [catalog[t] for t in tables]
+    topics = [t.envelope_topic(catalog.envelope_prefix) for t in wanted]
     env = (
         route(feed, topics)
         .select(
@@ -151,9 +154,9 @@ def envelope_changes(feed: DataFrame, catalog: Catalog, ops: Sequence[str] = CHA
             F.col("timestamp").alias("kafka_timestamp"),
             body_text("value").alias("_body"),
         )
-        .where(is_json_object("_body"))
+        # The op is read from the same parse as the object test, so the filter parses once.
+        .where(is_json_object("_body") & F.try_variant_get(F.try_parse_json("_body"), "$.op", "string").isin(list(ops)))
         .select("*", F.from_json("_body", catalog.envelope_schema()).alias("_env"))
-        .where(F.col("_env.op").isin(list(ops)))
     )
     image = F.when(F.col("_env.op") == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
     env = env.select("*", image.alias("_img"))

@@ -45,9 +45,9 @@ STATE_COLUMNS = (
 DEFAULT_AS_OF = "2024-09-30T23:59:59.999Z"
 
 
-def change_log(spark: SparkSession, tables_dir: str, ops=("r", "c", "u", "d")) -> DataFrame:
-    """Parsed envelope changes of the source tables (wire-encoded row columns)."""
-    return envelope_changes(read_feed(spark, tables_dir, "envelope_feed"), PROPERTY_CATALOG, ops)
+def change_log(spark: SparkSession, tables_dir: str, ops=("r", "c", "u", "d"), tables=None) -> DataFrame:
+    """Parsed envelope changes of the source tables, or of ``tables`` only (wire-encoded row columns)."""
+    return envelope_changes(read_feed(spark, tables_dir, "envelope_feed"), PROPERTY_CATALOG, ops, tables)
 
 
 def decoded_state(changes: DataFrame, include_deletes: bool = False) -> DataFrame:
@@ -112,36 +112,50 @@ RELATIONSHIPS = tuple(
 
 def orphans_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current child rows whose parent is missing after the change log; ``parent_deleted`` when
-    the parent's last change was a delete."""
+    the parent's last change was a delete.
+
+    The folded state is read once: every live row emits one edge per foreign key of its
+    table, and all edges meet the parents' last changes in a single join.
+    """
     full = decoded_state(change_log(spark, tables_dir), include_deletes=True)
-    live = full.where(F.col("op") != "d")
-    parts = []
-    for child, column, parent in RELATIONSHIPS:
-        kids = live.where(F.col("table_name") == child).select(
-            F.col("row_id").alias("child_id"), F.col(column).alias("missing_id")
-        )
-        parents = full.where(F.col("table_name") == parent).select(
-            F.col("row_id").alias("_pid"), (F.col("op") == "d").alias("_deleted")
+    edge = F.explode(
+        F.array(
+            *[
+                F.when(
+                    F.col("table_name") == child,
+                    F.struct(
+                        F.lit(f"{child}.{column}").alias("relationship"),
+                        F.lit(parent).alias("parent_table"),
+                        F.col(column).alias("missing_id"),
+                    ),
+                )
+                for child, column, parent in RELATIONSHIPS
+            ]
         )
-        joined = kids.join(parents, kids["missing_id"] == parents["_pid"], "left")
-        orphan = joined.where(F.col("_pid").isNull() | F.col("_deleted"))
-        parts.append(
-            orphan.select(
-                F.lit(f"{child}.{column}").alias("relationship"),
-                "child_id",
-                "missing_id",
-                F.coalesce(F.col("_deleted"), F.lit(False)).alias("parent_deleted"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    edges = (
+        full.where(F.col("op") != "d")
+        .select(F.col("row_id").alias("child_id"), edge.alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.relationship", "e.parent_table", "child_id", "e.missing_id")
+    )
+    parents = full.select(
+        F.col("table_name").alias("_pt"), F.col("row_id").alias("_pid"), (F.col("op") == "d").alias("_deleted")
+    )
+    joined = edges.join(
+        parents, (edges["parent_table"] == parents["_pt"]) & (edges["missing_id"] == parents["_pid"]), "left"
+    )
+    return joined.where(F.col("_pid").isNull() | F.col("_deleted")).select(
+        "relationship",
+        "child_id",
+        "missing_id",
+        F.coalesce(F.col("_deleted"), F.lit(False)).alias("parent_deleted"),
+    )
 
 
 def property_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One version per (property, lsn): decoded row, op and commit time; copies collapse."""
-    log = change_log(spark, tables_dir).where((F.col("table_name") == "imoveis") & F.col("row_id").isNotNull())
+    log = change_log(spark, tables_dir, tables=["imoveis"]).where(F.col("row_id").isNotNull())
     one = latest_per_key(log, ["row_id", "lsn"], ["kafka_offset"])
     one = decode_columns(one, PROPERTY_CATALOG)
     deleted = F.col("op") == "d"
@@ -185,9 +199,7 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_value_at_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each inserted transaction with its property's value at the transaction's log position (as-of join)."""
-    inserts = change_log(spark, tables_dir, ops=("c",)).where(
-        (F.col("table_name") == "transacoes") & F.col("row_id").isNotNull()
-    )
+    inserts = change_log(spark, tables_dir, ops=("c",), tables=["transacoes"]).where(F.col("row_id").isNotNull())
     inserts = decode_columns(latest_per_key(inserts, ["row_id", "lsn"], ["kafka_offset"]), PROPERTY_CATALOG)
     inserts = inserts.select(F.col("row_id").alias("transacao_id"), "lsn", "imovel_id", "valor_transacao")
     versions = property_versions(spark, tables_dir).select(

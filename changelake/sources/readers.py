@@ -7,7 +7,7 @@ Parquet dataset per table, named ``<table>.parquet`` (a file or a folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -59,17 +59,18 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark, feed)
 
 
-def spread(spark: SparkSession, df: DataFrame, column: str = "value") -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's cores if it has fewer partitions than cores.
 
-    Work on ``column`` must then run after the repartition: ``column`` is redefined
-    through a nondeterministic expression, which keeps the optimizer from moving
-    filters on it back below the repartition, into the few scan tasks.
+    The spread rows are persisted (memory, then disk): the optimizer does not move
+    filters into a persisted relation, so parsing runs after the spread on every
+    core, and jobs that read the same feed several times share one scan. Only inputs
+    with fewer splits than cores are spread, so large feeds are never held.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores).withColumn(column, F.when(F.spark_partition_id() >= 0, F.col(column)))
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
