@@ -59,17 +59,20 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark, feed)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, always_persist: bool = False) -> DataFrame:
     """Round-robin ``df`` over the session's cores if it has fewer partitions than cores.
 
     The spread rows are persisted (memory, then disk): the optimizer does not move
     filters into a persisted relation, so parsing runs after the spread on every
     core, and jobs that read the same feed several times share one scan. Only inputs
     with fewer splits than cores are spread, so large feeds are never held.
+
+    ``always_persist`` persists ``df`` even when it is not spread, for a micro-batch
+    that is read more than once (the caller unpersists it).
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if always_persist else df
     return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -58,5 +58,5 @@ def test_end_to_end_rerun_gives_same_marts(spark, sf0001, workdir):
     rows1 = sorted(map(tuple, first.collect()), key=repr)
     second = pipeline.end_to_end_marts(spark, sf0001, root=root)
     assert sorted(map(tuple, second.collect()), key=repr) == rows1
-    assert os.path.isdir(f"{root}/raw/transacoes/landed")
+    assert os.path.isdir(f"{root}/raw/landed/table_name=transacoes")
     assert os.path.isdir(f"{root}/transform/transacoes/snapshot_date=2024-06-01")
