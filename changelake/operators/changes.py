@@ -29,7 +29,6 @@ from changelake.functions.codecs import (
 from changelake.spec import Catalog, TableSpec
 
 CHANGE_OPS = ("r", "c", "u", "d")
-UPSERT_OPS = ("r", "c", "u")
 
 TRANSPORT_COORDINATES = ("topic", "partition", "offset")
 
@@ -185,6 +184,12 @@ def envelope_changes(feed: DataFrame, catalog: Catalog, ops: Sequence[str] = CHA
     )
 
 
+def row_image(envelopes: DataFrame, side: str = "after") -> DataFrame:
+    """The ``before`` or ``after`` row image of parsed envelopes (``_env`` from
+    ``from_json``) as top-level columns; a delete's ``after`` is all NULL."""
+    return envelopes.select(f"_env.{side}.*")
+
+
 def decode_columns(df: DataFrame, catalog: Catalog | TableSpec) -> DataFrame:
     """Decode wire-encoded columns in place by their declared kind; others pass through."""
     columns = catalog.all_columns() if isinstance(catalog, Catalog) else list(catalog.columns)
@@ -229,12 +234,3 @@ def current_state(changes: DataFrame, include_deletes: bool = False) -> DataFram
     keyed = changes.where(F.col("row_id").isNotNull())
     latest = latest_per_key(keyed, ["table_name", "row_id"], ["lsn", "kafka_offset"])
     return latest if include_deletes else latest.where(F.col("op") != "d")
-
-
-def state_columns(catalog: Catalog) -> list[str]:
-    """Row columns of a multi-table state: every landing column except the tables' own keys
-    that are referenced by no other table."""
-    referenced = {c for t in catalog.tables for c, _ in t.foreign_keys}
-    own_keys = {t.key for t in catalog.tables}
-    cols = [c.name for c in catalog.all_columns()]
-    return [c for c in cols if c not in own_keys or c in referenced]

@@ -210,24 +210,21 @@ def property_value_at_transaction(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def consistent_transaction_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State as of the last source transaction that is complete in the log.
+    """Current state built only from complete source transactions.
 
-    A database transaction's changes share ``txId``; the log is cut after the last
-    transaction whose every change (by ``transaction.total_order`` count) has arrived,
-    so the state never shows part of one. Snapshot reads (no transaction) are always
-    complete. Returns the folded state at that cut, with ``cut_lsn``.
+    Changes of one database transaction share ``transaction.id``, and each carries its
+    position in the transaction (``transaction.total_order``). A transaction whose
+    positions 1..n are not all present in the log is incomplete, and none of its changes
+    are applied, so the state never shows part of a transaction. Changes outside any
+    transaction (snapshot reads) are always applied.
     """
     log = change_log(spark, tables_dir)
-    tx = log.where(F.col("tx_id").isNotNull()).groupBy("tx_id").agg(
-        F.count_distinct("transaction_order").alias("_seen"),
-        F.max("transaction_order").alias("_expected"),
-        F.min("lsn").alias("_first_lsn"),
-        F.max("lsn").alias("_last_lsn"),
+    per_tx = log.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.count_distinct("transaction_order").alias("_seen"), F.max("transaction_order").alias("_expected")
     )
-    # One scalar: the log position of the first change of the earliest incomplete transaction.
-    cut = tx.where(F.col("_seen") < F.col("_expected")).agg(F.min("_first_lsn")).first()[0]
-    bounded = log if cut is None else log.where(F.col("lsn") < F.lit(cut))
-    return decoded_state(bounded).withColumn("cut_lsn", F.lit(cut).cast("bigint"))
+    incomplete = per_tx.where(F.col("_seen") < F.col("_expected")).select("transaction_id")
+    complete = log.join(incomplete, "transaction_id", "left_anti")
+    return decoded_state(complete)
 
 
 # What these jobs return, stated in DuckDB SQL over the envelope feed.

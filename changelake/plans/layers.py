@@ -59,10 +59,6 @@ def transform(spark: SparkSession, tables_dir: str, out_root: str, run_date: dt.
     return written
 
 
-def _with_snapshot_date(df: DataFrame, run_date) -> DataFrame:
-    return df.withColumn("snapshot_date", F.lit(dt.date.fromisoformat(str(run_date))))
-
-
 def transform_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
                        out_root: str | None = None) -> DataFrame:
     """Decode the raw layer into the run date's snapshots; returns the transactions snapshot."""

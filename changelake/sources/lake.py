@@ -102,9 +102,3 @@ def write_mart(df: DataFrame, root: str, name: str) -> str:
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for tools that only take plain local paths."""
-    return path[5:] if path.startswith("file:") else path
-

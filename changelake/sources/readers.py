@@ -115,20 +115,19 @@ def read_feed_stream(
     return reader.parquet(_stream_path(spark, table_path(tables_dir, name)))
 
 
-def read_raw_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(_stream_path(spark, path))
-
-
 def kafka_options(
     servers: str,
     topics: list[str],
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a set of change topics.
 
     ``starting`` is ``earliest`` (replay the topic) or ``latest`` (Spark's default).
-    ``max_offsets_per_trigger`` bounds each micro-batch.
+    ``max_offsets_per_trigger`` bounds each micro-batch; ``min_partitions`` splits the
+    offset ranges of few topic partitions over more tasks, without a shuffle, so that
+    body parsing uses every core.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -138,13 +137,15 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest",
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Change topics from a Kafka cluster as a stream (needs Spark's Kafka connector)."""
     reader = spark.readStream.format("kafka")
-    for k, v in kafka_options(servers, topics, starting, max_offsets_per_trigger).items():
+    for k, v in kafka_options(servers, topics, starting, max_offsets_per_trigger, min_partitions).items():
         reader = reader.option(k, v)
     return reader.load().select(*KAFKA_SCHEMA.fieldNames())
