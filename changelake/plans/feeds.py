@@ -26,6 +26,7 @@ from changelake.operators.changes import (
     latest_per_key,
 )
 from changelake.plans.layers import current_decoded
+from changelake.plans.sqlparts import ENVELOPE_LOG_SQL, date_sql, is_object_sql
 from changelake.sources import lake
 from changelake.sources.readers import read_feed, read_raw
 from changelake.spec import PROPERTY_CATALOG, TRANSACOES
@@ -317,3 +318,84 @@ def include_tables(spark: SparkSession, tables_dir: str, tables: str = DEFAULT_I
     qualified = F.concat_ws(".", F.get_json_object(body, "$.source.schema"), F.get_json_object(body, "$.source.table"))
     has_source = F.get_json_object(body, "$.source.schema").isNotNull() & F.get_json_object(body, "$.source.table").isNotNull()
     return feed.where(is_json_object(body) & has_source & qualified.isin(wanted))
+
+
+# What these jobs return, stated in DuckDB SQL over the feeds.
+_OBJ = is_object_sql("try(decode(value))")
+_BOTH = "(SELECT * FROM change_feed UNION ALL SELECT * FROM envelope_feed)"
+_ENV_TOPICS = "('dbserver1.public.condominios', 'dbserver1.public.moradores', 'dbserver1.public.imoveis', 'dbserver1.public.transacoes')"
+
+INGEST_METRICS_SQL = f"""
+SELECT topic, count(*) AS messages, count(DISTINCT ("partition", "offset")) AS distinct_messages,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT {_OBJ}) AS malformed,
+       min("offset") AS min_offset, max("offset") AS max_offset, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM {_BOTH} GROUP BY topic
+"""
+
+HOT_KEY_PROFILE_SQL = f"""
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, messages, CAST(messages AS DOUBLE) / total AS share FROM (
+  SELECT topic, key, count(*) AS messages, sum(count(*)) OVER (PARTITION BY topic) AS total,
+         row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, key) AS rank
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM {_BOTH}) WHERE key IS NOT NULL GROUP BY topic, key)
+WHERE rank <= 10
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT topic, key, value, "partition", "offset", "timestamp" FROM (
+  SELECT * FROM change_feed WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC) = 1)
+WHERE value IS NOT NULL
+"""
+
+BACKDATED_TRANSACTIONS_SQL = f"""
+SELECT kafka_partition, kafka_offset, transacao_id, data_transacao, message_date,
+       CAST(message_date - data_transacao AS INTEGER) AS days_back FROM (
+  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset,
+         CASE WHEN json_type(b, '$.transacao_id') IN ('UBIGINT', 'BIGINT') THEN CAST(b ->> '$.transacao_id' AS BIGINT) END AS transacao_id,
+         {date_sql("(b ->> '$.data_transacao')")} AS data_transacao,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS message_date
+  FROM (SELECT *, try(decode(value)) AS b FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_feed)
+        WHERE topic = 'source.public.transacoes') WHERE {is_object_sql('b')})
+WHERE message_date - data_transacao > 30
+"""
+
+LATE_MESSAGE_REPORT_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(floor(epoch_us(high_ts) / 1e6 - epoch_us("timestamp") / 1e6) AS BIGINT) AS lateness_seconds FROM (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_feed))
+WHERE epoch_us(high_ts) - epoch_us("timestamp") > CAST(3600000000 AS BIGINT)
+"""
+
+DEDUPE_REDELIVERED_SQL = f"""
+SELECT topic, arg_min("partition", ("offset", "partition")) AS first_partition, min("offset") AS first_offset,
+       max(try_cast(b ->> '$.source.lsn' AS BIGINT)) AS lsn, count(DISTINCT ("partition", "offset")) AS copies
+FROM (SELECT *, try(decode(value)) AS b FROM envelope_feed WHERE topic IN {_ENV_TOPICS})
+WHERE {is_object_sql('b')} AND (b ->> '$.op') IN ('r', 'c', 'u', 'd')
+GROUP BY topic, value HAVING count(DISTINCT ("partition", "offset")) >= 2
+"""
+
+INCLUDE_TABLES_SQL = f"""
+SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM (SELECT *, try(decode(value)) AS b FROM envelope_feed)
+WHERE {is_object_sql('b')} AND (b ->> '$.source.schema') IS NOT NULL AND (b ->> '$.source.table') IS NOT NULL
+  AND (b ->> '$.source.schema') || '.' || (b ->> '$.source.table') IN ('public.imoveis', 'public.transacoes')
+"""
+
+CAPTURE_GAPS_SQL = f"""
+SELECT make_timestamp(prev * 1000) AS gap_start, make_timestamp(t * 1000) AS gap_end,
+       CAST((t - prev) // 1000 AS BIGINT) AS gap_seconds FROM (
+  SELECT t, lag(t) OVER (ORDER BY t) AS prev FROM (
+    SELECT DISTINCT capture_ms AS t FROM {ENVELOPE_LOG_SQL} WHERE op IN ('c', 'u', 'd') AND capture_ms IS NOT NULL))
+WHERE t - prev > 3600 * 1000
+"""
+
+APPEND_WITH_SERIAL_KEYS_SQL = f"""
+SELECT "partition" AS kafka_partition, "offset" AS kafka_offset,
+       (SELECT max(transacao_id) FROM transacoes) + row_number() OVER (ORDER BY "offset", "partition") AS new_id
+FROM (SELECT *, try(decode(value)) AS b FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_feed)
+      WHERE topic = 'source.public.transacoes')
+WHERE {is_object_sql('b')}
+"""

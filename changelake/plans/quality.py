@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 
 from changelake.operators.changes import current_rows, decode_columns
 from changelake.plans.merge import merged_state, raw_as_changes
+from changelake.plans.sqlparts import (
+    ALL_FIELDS_SQL,
+    CURRENT_CONDOMINIOS_SQL,
+    CURRENT_IMOVEIS_SQL,
+    CURRENT_MORADORES_SQL,
+    CURRENT_TRANSACOES_SQL,
+    MERGED_STATE_SQL,
+    TABLE_COLUMNS_SQL,
+    TABLE_KEYS_SQL,
+    amount_sql,
+    current_sql,
+    date_sql,
+    raw_changes_sql,
+)
 from changelake.sources.readers import read_raw
 from changelake.spec import PROPERTY_CATALOG
 
@@ -146,3 +160,85 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(~F.col("_before").eqNullSafe(F.col("_after")), F.lit("updated"))
     )
     return j.select("table_name", "row_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+# What these jobs return, stated in DuckDB SQL over the raw tables and the flat feed.
+_KEYS = TABLE_KEYS_SQL
+_COLS = {t: [c for c, _ in cols] for t, cols in TABLE_COLUMNS_SQL.items()}
+
+CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {_KEYS[t]} AS key_value, count(*) AS rows, "
+    f"count(DISTINCT ({', '.join(_COLS[t])})) AS versions FROM {t} GROUP BY {_KEYS[t]} "
+    f"HAVING {_KEYS[t]} IS NULL OR count(*) >= 2"
+    for t in _COLS
+)
+
+_CURRENT = {
+    "condominios": CURRENT_CONDOMINIOS_SQL,
+    "moradores": CURRENT_MORADORES_SQL,
+    "imoveis": CURRENT_IMOVEIS_SQL,
+    "transacoes": CURRENT_TRANSACOES_SQL,
+}
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS relationship, c.{_KEYS[child]} AS child_id, c.{col} AS missing_id "
+    f"FROM {_CURRENT[child]} c WHERE c.{col} IS NULL OR c.{col} NOT IN (SELECT {_KEYS[parent]} FROM {_CURRENT[parent]} p WHERE {_KEYS[parent]} IS NOT NULL)"
+    for child, col, parent in (
+        ("moradores", "condominio_id", "condominios"),
+        ("imoveis", "condominio_id", "condominios"),
+        ("transacoes", "imovel_id", "imoveis"),
+        ("transacoes", "morador_id", "moradores"),
+    )
+)
+
+
+def _check_columns_sql() -> str:
+    parts = []
+    for t in PROPERTY_CATALOG.tables:
+        wire = current_sql(t.name, t.key, ", ".join(t.column_names))
+        for c in t.columns:
+            decoded = date_sql(c.name) if c.kind == "date" else amount_sql(c.name) if c.kind == "amount" else c.name
+            parts.append(f"SELECT '{t.name}', '{c.name}', 'not_null', count(*) FILTER (WHERE {decoded} IS NULL) FROM {wire}")
+            if c.max_length is not None:
+                parts.append(
+                    f"SELECT '{t.name}', '{c.name}', 'max_length', count(*) FILTER (WHERE length({c.name}) > {c.max_length}) FROM {wire}"
+                )
+            if c.kind in ("date", "amount"):
+                parts.append(
+                    f"SELECT '{t.name}', '{c.name}', 'decodable', count(*) FILTER (WHERE {c.name} IS NOT NULL AND {decoded} IS NULL) FROM {wire}"
+                )
+    return (
+        "SELECT col0 AS table_name, col1 AS column_name, col2 AS rule, col3 AS violations FROM ("
+        + " UNION ALL ".join(parts)
+        + ") AS t(col0, col1, col2, col3)"
+    )
+
+
+CHECK_COLUMNS_SQL = _check_columns_sql()
+
+RECONCILE_COUNTS_SQL = f"""
+WITH before AS (
+  {" UNION ".join(f"SELECT DISTINCT '{t}' AS table_name, {_KEYS[t]} AS row_id FROM {t} WHERE {_KEYS[t]} IS NOT NULL" for t in _COLS)}
+), after AS (SELECT table_name, row_id FROM {MERGED_STATE_SQL} WHERE NOT tombstone),
+names AS (SELECT * FROM (VALUES ('condominios'), ('moradores'), ('imoveis'), ('transacoes')) AS v(table_name))
+SELECT n.table_name,
+       (SELECT count(*) FROM before b WHERE b.table_name = n.table_name) AS rows_before,
+       (SELECT count(*) FROM after a WHERE a.table_name = n.table_name) AS rows_after,
+       (SELECT count(*) FROM after a WHERE a.table_name = n.table_name
+          AND NOT EXISTS (SELECT 1 FROM before b WHERE b.table_name = a.table_name AND b.row_id = a.row_id)) AS inserted,
+       (SELECT count(*) FROM before b WHERE b.table_name = n.table_name
+          AND NOT EXISTS (SELECT 1 FROM after a WHERE a.table_name = b.table_name AND a.row_id = b.row_id)) AS deleted
+FROM names n
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH before AS (
+  SELECT * FROM ({" UNION ALL ".join(raw_changes_sql(t) for t in _COLS)})
+  QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY kafka_offset DESC) = 1
+), after AS (SELECT * FROM {MERGED_STATE_SQL} WHERE NOT tombstone)
+SELECT coalesce(b.table_name, a.table_name) AS table_name, coalesce(b.row_id, a.row_id) AS row_id,
+       CASE WHEN b.row_id IS NULL THEN 'inserted' WHEN a.row_id IS NULL THEN 'deleted' ELSE 'updated' END AS change
+FROM before b FULL OUTER JOIN after a ON b.table_name = a.table_name AND b.row_id = a.row_id
+WHERE b.row_id IS NULL OR a.row_id IS NULL
+   OR ({", ".join("b." + f for f, _ in ALL_FIELDS_SQL)}) IS DISTINCT FROM ({", ".join("a." + f for f, _ in ALL_FIELDS_SQL)})
+"""

@@ -123,3 +123,51 @@ def folded_sql(where: str = "TRUE") -> str:
         f"(SELECT * FROM {ENVELOPE_LOG_SQL} WHERE row_id IS NOT NULL AND {where} "
         "QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY lsn DESC, kafka_offset DESC) = 1)"
     )
+
+
+def is_object_sql(b: str) -> str:
+    """Whether text ``b`` is one JSON object (DuckDB)."""
+    return f"coalesce(CASE WHEN json_valid({b}) THEN json_type({b}) = 'OBJECT' END, false)"
+
+
+FLAT_TOPICS_SQL = "('source.public.condominios', 'source.public.moradores', 'source.public.imoveis', 'source.public.transacoes')"
+
+
+def _flat_masked(doc: str, field: str, is_id: bool) -> str:
+    return _masked(doc, field, is_id)
+
+
+# Flat feed messages of the four topics as keyed upserts and tombstones (distinct coordinates;
+# malformed bodies left out); the key comes from the body, or from the message key.
+FLAT_CHANGES_SQL = (
+    "(SELECT table_name, kafka_partition, kafka_offset, "
+    + "coalesce(" + _row_id("b") + ", " + _row_id("k") + ") AS row_id, b IS NULL AS tombstone, "
+    + ", ".join(_masked("b", f, i) + f" AS {f}" for f, i in ALL_FIELDS_SQL)
+    + " FROM (SELECT split_part(topic, '.', 3) AS table_name, \"partition\" AS kafka_partition, "
+    + "\"offset\" AS kafka_offset, value, "
+    + "CASE WHEN " + is_object_sql("try(decode(value))") + " THEN try(decode(value)) END AS b, "
+    + "CASE WHEN " + is_object_sql("try(decode(key))") + " THEN try(decode(key)) END AS k "
+    + f"FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM change_feed) WHERE topic IN {FLAT_TOPICS_SQL}) "
+    + "WHERE value IS NULL OR b IS NOT NULL)"
+)
+
+
+def raw_changes_sql(table: str) -> str:
+    """Raw rows of one table in the landing layout, as upserts."""
+    cols = dict(TABLE_COLUMNS_SQL[table])
+    fields = ", ".join(
+        (f"{f}" if f in cols else f"CAST(NULL AS {'BIGINT' if i else 'VARCHAR'})") + f" AS {f}" for f, i in ALL_FIELDS_SQL
+    )
+    key = TABLE_KEYS_SQL[table]
+    return (
+        f"SELECT '{table}' AS table_name, kafka_partition, kafka_offset, {key} AS row_id, false AS tombstone, {fields} "
+        f"FROM {table} WHERE {key} IS NOT NULL"
+    )
+
+
+# State after the flat feed is applied to the raw layer (highest offset wins, tombstones remove).
+MERGED_STATE_SQL = (
+    "(SELECT * FROM (" + " UNION ALL ".join(raw_changes_sql(t) for t in TABLE_COLUMNS_SQL)
+    + f" UNION ALL SELECT * FROM {FLAT_CHANGES_SQL}) WHERE row_id IS NOT NULL "
+    + "QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY kafka_offset DESC) = 1)"
+)
