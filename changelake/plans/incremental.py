@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators.changes import decode_columns
-from changelake.plans.changelog import STATE_COLUMNS, change_log
+from changelake.plans.changelog import CURRENT_STATE_SQL, STATE_COLUMNS, change_log
 from changelake.sources import lake
 from changelake.spec import PROPERTY_CATALOG
 from changelake.streaming.state import fold_backlog, latest_state
@@ -56,3 +56,7 @@ def incremental_merge(spark: SparkSession, tables_dir: str, root: str | None = N
     log = land_log_by_day(spark, tables_dir, f"{root}/log")
     run_batches(spark, log, f"{root}/state", period)
     return published_state(latest_state(spark, f"{root}/state", STATE_KEYS, STATE_ORDER))
+
+
+# The fold of every batch equals the fold of the whole log, stated in DuckDB SQL.
+INCREMENTAL_MERGE_SQL = CURRENT_STATE_SQL

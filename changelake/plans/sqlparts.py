@@ -171,3 +171,20 @@ MERGED_STATE_SQL = (
     + f" UNION ALL SELECT * FROM {FLAT_CHANGES_SQL}) WHERE row_id IS NOT NULL "
     + "QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY kafka_offset DESC) = 1)"
 )
+
+
+LANDING_ORDER_SQL = (
+    "condominio_id", "morador_id", "imovel_id", "transacao_id", "nome", "endereco", "tipo", "valor",
+    "data_registro", "data_transacao", "valor_transacao",
+)
+
+# Flat messages landed as rows: distinct coordinates, JSON-object bodies on the four topics.
+FLAT_ROWS_SQL = (
+    "(SELECT table_name, kafka_partition, kafka_offset, kafka_timestamp, "
+    + ", ".join(_masked("b", f, dict(ALL_FIELDS_SQL)[f]) + f" AS {f}" for f in LANDING_ORDER_SQL)
+    + " FROM (SELECT split_part(topic, '.', 3) AS table_name, \"partition\" AS kafka_partition, "
+    + "\"offset\" AS kafka_offset, \"timestamp\" AS kafka_timestamp, "
+    + "CASE WHEN " + is_object_sql("try(decode(value))") + " THEN try(decode(value)) END AS b "
+    + f"FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM change_feed) WHERE topic IN {FLAT_TOPICS_SQL}) "
+    + "WHERE b IS NOT NULL)"
+)

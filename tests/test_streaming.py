@@ -102,7 +102,7 @@ def test_stream_table_counts(spark, sf0001, workdir):
 
 def test_envelope_csv_round_trip(spark, workdir):
     # Made-up envelopes whose text needs quoting: commas, quotes, newlines, accents, empty text.
-    names = ['Rua "A", 10', "Linha 1\nLinha 2", "Praça São João", "", None]
+    names = ['Rua "A", 10', "Linha 1\nLinha 2", "Praça São João", "", None, "  blanks around  "]
     msgs = []
     for i, nome in enumerate(names, start=1):
         body = {
