@@ -256,7 +256,8 @@ def capture_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 36
     """Periods longer than ``min_gap_seconds`` between consecutive distinct capture times."""
     times = _envelopes(spark, tables_dir, ("c", "u", "d")).where(F.col("capture_ms").isNotNull())
     times = times.select("capture_ms").distinct()
-    with_prev = sequence.previous_value(times, [], "capture_ms", "capture_ms", "_prev", bucket_width=86_400_000)
+    # Hourly buckets: each task orders at most an hour of capture times.
+    with_prev = sequence.previous_value(times, [], "capture_ms", "capture_ms", "_prev", bucket_width=3_600_000)
     gap = F.col("capture_ms") - F.col("_prev")
     return with_prev.where(gap > F.lit(min_gap_seconds * 1000)).select(
         millis_to_timestamp("_prev").alias("gap_start"),

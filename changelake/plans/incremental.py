@@ -10,12 +10,15 @@ is run twice, the result equals the fold of the whole log (``current_state``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators.changes import decode_columns
 from changelake.plans.changelog import CURRENT_STATE_SQL, STATE_COLUMNS, change_log
 from changelake.sources import lake
+from changelake.sources.readers import input_bytes, read_feed, table_path
 from changelake.spec import PROPERTY_CATALOG
 from changelake.streaming.state import fold_backlog, latest_state
 
@@ -23,12 +26,24 @@ STATE_KEYS = ("table_name", "row_id")
 STATE_ORDER = ("lsn", "kafka_offset")
 
 
-def land_log_by_day(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Parse the envelope log once and store it partitioned by the UTC day of the message time."""
+def land_log_by_day(spark: SparkSession, tables_dir: str, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Parse the envelope log once and store it partitioned by the UTC day of the message time.
+
+    Rows are clustered by day (and, for large inputs, by a hash of the key within the day)
+    so that each day gets about as many files as its share of ``target_file_bytes``.
+    """
     log = change_log(spark, tables_dir).where(F.col("row_id").isNotNull())
     day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
-    # Clustering by day first writes one file per day instead of one per task and day.
-    log.withColumn("day", day).repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    log = log.withColumn("day", day)
+    feed_bytes = input_bytes(spark, table_path(tables_dir, "envelope_feed"))
+    # Days covered, from the message times alone (one column, no parsing).
+    span = read_feed(spark, tables_dir, "envelope_feed").agg(
+        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
+    ).first()
+    days = max(1, (span["hi"] - span["lo"]).days + 1) if span["lo"] is not None else 1
+    files_per_day = max(1, math.ceil(feed_bytes / days / target_file_bytes))
+    spread_key = F.pmod(F.xxhash64("table_name", "row_id"), F.lit(files_per_day))
+    log.repartition("day", spread_key).write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.parquet(path)
 
 

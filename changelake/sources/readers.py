@@ -76,6 +76,14 @@ def spread(spark: SparkSession, df: DataFrame, always_persist: bool = False) ->
     return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a path (a file or a folder), asked through Hadoop."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any store works."""
     jvm = spark._jvm

@@ -34,6 +34,12 @@ def version_path(root: str, version: int, kind: str) -> str:
     return f"{root.rstrip('/')}/kind={kind}/v={version}"
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    # A direct write leaves _SUCCESS on commit and a _temporary folder until then; a
+    # partitioned write moves the version folder into place only when its job commits.
+    return file_exists(spark, f"{path}/_SUCCESS") or not file_exists(spark, f"{path}/_temporary")
+
+
 def completed_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Completed versions and their kind (``base`` or ``delta``); a base wins over a delta."""
     out = {}
@@ -41,17 +47,11 @@ def completed_versions(spark: SparkSession, root: str) -> dict[int, str]:
         for name, is_dir in list_children(spark, f"{root.rstrip('/')}/kind={kind}"):
             if is_dir and name.startswith("v="):
                 v = int(name[2:])
-                if file_exists(spark, f"{version_path(root, v, kind)}/_SUCCESS"):
+                if _complete(spark, version_path(root, v, kind)):
                     out[v] = kind
     return out
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).create(p, True).close()
-
-
 def state_at(spark: SparkSession, root: str, versions: dict[int, str], upto: int, keys: Sequence[str],
              order: Sequence[str], initial: DataFrame | None = None) -> DataFrame | None:
     """The state as of version ``upto`` (inclusive), from the last base and the deltas after it."""
@@ -126,7 +126,7 @@ def fold_backlog(
 
     Deltas depend only on their own batch, so all pending deltas are written by one
     partitioned job (dynamic overwrite: a replay replaces exactly its own versions);
-    then each pending base is written in version order. Returns the versions written.
+    then the newest base that is due is written. Returns the versions written.
     """
     versions = completed_versions(spark, root)
     # The list of batch numbers is small: one per period, bounded by the time span.
@@ -143,15 +143,20 @@ def fold_backlog(
         .partitionBy("v")
         .parquet(f"{root.rstrip('/')}/kind=delta")
     )
+    present = {v for v in pending if file_exists(spark, version_path(root, v, "delta"))}
     for v in pending:
-        path = version_path(root, v, "delta")
-        if not file_exists(spark, path):
-            spark.createDataFrame([], winners.drop(version_col).schema).write.mode("overwrite").parquet(path)
-        _mark_complete(spark, path)
+        if v not in present:
+            # A batch with no changes still gets its (empty) version.
+            spark.createDataFrame([], winners.drop(version_col).schema).write.mode("overwrite").parquet(
+                version_path(root, v, "delta")
+            )
         versions[v] = "delta"
-    for v in pending:
-        if v % base_every == 0:
-            full = state_at(spark, root, versions, v, keys, order, initial)
-            full.write.mode("overwrite").parquet(version_path(root, v, "base"))
-            versions[v] = "base"
+    # Only the newest base due is written: reads of any version start from the last base at
+    # or before it, so earlier versions stay readable from older bases and their deltas.
+    due = [v for v in pending if v % base_every == 0]
+    if due:
+        v = due[-1]
+        full = state_at(spark, root, versions, v, keys, order, initial)
+        full.write.mode("overwrite").parquet(version_path(root, v, "base"))
+        versions[v] = "base"
     return pending
