@@ -57,7 +57,7 @@ def flat_rows(feed: DataFrame, catalog: Catalog) -> DataFrame:
     landing column of the catalog; a column the row's table does not declare is NULL.
     JSON numbers in text fields keep their literal text; a value that does not fit an
     id field becomes NULL on its own. Tombstones and malformed bodies are dropped (see
-    ``quality.quarantine`` for keeping them).
+    ``plans.feeds.bad_messages`` for keeping them).
     """
     topics = [t.flat_topic(catalog.flat_prefix) for t in catalog.tables]
     body = body_text("value")
