@@ -26,7 +26,7 @@ from changelake.operators.changes import (
     latest_per_key,
 )
 from changelake.plans.layers import current_decoded
-from changelake.plans.sqlparts import ENVELOPE_LOG_SQL, date_sql, is_object_sql
+from changelake.plans.sqlparts import ENVELOPE_LOG_SQL, FLAT_TOPICS_SQL, date_sql, is_object_sql
 from changelake.sources import lake
 from changelake.sources.readers import read_feed, read_raw
 from changelake.spec import PROPERTY_CATALOG, TRANSACOES
@@ -400,3 +400,42 @@ FROM (SELECT *, try(decode(value)) AS b FROM (SELECT DISTINCT ON (topic, "partit
       WHERE topic = 'source.public.transacoes')
 WHERE {is_object_sql('b')}
 """
+
+_DECLARED_SQL = ", ".join(
+    f"('{t.name}', '{c.name}', '{'int' if c.kind in ('id', 'date') else 'str'}')"
+    for t in PROPERTY_CATALOG.tables
+    for c in t.columns
+)
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH m AS (
+  SELECT topic, split_part(topic, '.', 3) AS t, b
+  FROM (SELECT *, try(decode(value)) AS b FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_feed)
+        WHERE topic IN {FLAT_TOPICS_SQL})
+  WHERE {is_object_sql('b')}
+), d(t, field, kind) AS (VALUES {_DECLARED_SQL}),
+issues AS (
+  SELECT m.topic, d.field,
+         CASE WHEN json_type(m.b, '$."' || d.field || '"') IS NULL THEN 'missing'
+              WHEN json_type(m.b, '$."' || d.field || '"') = 'NULL' THEN NULL
+              WHEN d.kind = 'int' AND json_type(m.b, '$."' || d.field || '"') IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN NULL
+              WHEN d.kind = 'str' AND json_type(m.b, '$."' || d.field || '"') = 'VARCHAR' THEN NULL
+              ELSE 'wrong_type' END AS issue
+  FROM m JOIN d ON d.t = m.t
+  UNION ALL
+  SELECT m.topic, k AS field, 'extra' AS issue
+  FROM m, unnest(json_keys(m.b)) AS u(k)
+  WHERE k NOT IN (SELECT field FROM d WHERE d.t = m.t)
+)
+SELECT topic, field, issue, count(*) AS messages FROM issues WHERE issue IS NOT NULL GROUP BY topic, field, issue
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT topic, "partition" AS kafka_partition, "offset" AS kafka_offset,
+       CASE WHEN topic NOT IN {FLAT_TOPICS_SQL} AND topic NOT IN {_ENV_TOPICS} THEN 'unknown_topic'
+            WHEN value IS NULL THEN 'tombstone' ELSE 'malformed' END AS reason,
+       try(decode(value)) AS raw_value
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM {_BOTH})
+WHERE NOT starts_with(topic, '__debezium-heartbeat')
+  AND ((topic NOT IN {FLAT_TOPICS_SQL} AND topic NOT IN {_ENV_TOPICS}) OR value IS NULL OR NOT {_OBJ})
+"""
