@@ -1,0 +1 @@
+"""changelake: change-data-capture lakehouse jobs on PySpark (see README.md)."""
