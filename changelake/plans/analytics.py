@@ -196,6 +196,27 @@ def property_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.select(label_key("variant").alias("tipo_normalized"), "variant", "properties")
 
 
+# The property types of the source database, as normalized labels, in column order.
+PROPERTY_TYPES = ("apartamento", "casa", "sala comercial", "cobertura", "terreno", "loja")
+
+
+def property_type_mix_by_condominium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current properties of each building complex counted by normalized type, one column per type.
+
+    Properties are counted per (complex, exact spelling) first, so the normalization runs
+    once per distinct spelling; spellings outside the known types, and NULL, count as other.
+    """
+    spellings = _props(spark, tables_dir).groupBy("condominio_id", "tipo").agg(F.count(F.lit(1)).alias("_n"))
+    labelled = spellings.select("condominio_id", label_key("tipo").alias("_label"), "_n")
+    known = F.col("_label").isin(*PROPERTY_TYPES)
+    counts = [
+        F.coalesce(F.sum(F.when(F.col("_label") == t, F.col("_n"))), F.lit(0)).cast("bigint").alias(t.replace(" ", "_"))
+        for t in PROPERTY_TYPES
+    ]
+    other = F.coalesce(F.sum(F.when(~known | F.col("_label").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+    return labelled.groupBy("condominio_id").agg(*counts, other.alias("other"), F.sum("_n").cast("bigint").alias("total"))
+
+
 def duplicate_condominium_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Building complexes whose names coincide once case, blanks and accent composition are ignored."""
     keyed = (
@@ -414,3 +435,18 @@ FROM (SELECT *, lag(condominio_id) OVER w AS prev, row_number() OVER w AS rn
       WINDOW w AS (PARTITION BY morador_id ORDER BY kafka_offset))
 WHERE rn > 1 AND prev IS DISTINCT FROM condominio_id
 """
+
+
+PROPERTY_TYPE_MIX_BY_CONDOMINIUM_SQL = f"""
+SELECT condominio_id,
+       count(*) FILTER (WHERE label = 'apartamento') AS apartamento,
+       count(*) FILTER (WHERE label = 'casa') AS casa,
+       count(*) FILTER (WHERE label = 'sala comercial') AS sala_comercial,
+       count(*) FILTER (WHERE label = 'cobertura') AS cobertura,
+       count(*) FILTER (WHERE label = 'terreno') AS terreno,
+       count(*) FILTER (WHERE label = 'loja') AS loja,
+       count(*) FILTER (WHERE label IS NULL OR label NOT IN ('apartamento', 'casa', 'sala comercial', 'cobertura', 'terreno', 'loja')) AS other,
+       count(*) AS total
+FROM (SELECT condominio_id, lower(regexp_replace(trim(nfc_normalize(tipo)), '\\s+', ' ', 'g')) AS label FROM {_P})
+GROUP BY condominio_id
+"""
