@@ -439,3 +439,10 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM {_BOTH})
 WHERE NOT starts_with(topic, '__debezium-heartbeat')
   AND ((topic NOT IN {FLAT_TOPICS_SQL} AND topic NOT IN {_ENV_TOPICS}) OR value IS NULL OR NOT {_OBJ})
 """
+
+UNWRAP_CHANGES_SQL = f"""
+SELECT topic, "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_timestamp, key,
+       b ->> '$.op' AS op, encode(CAST(json_extract(b, '$.after') AS VARCHAR)) AS flat_value
+FROM (SELECT *, try(decode(value)) AS b FROM envelope_feed WHERE topic IN {_ENV_TOPICS})
+WHERE {is_object_sql('b')} AND (b ->> '$.op') IN ('r', 'c', 'u')
+"""
