@@ -26,7 +26,7 @@ from changelake.operators.changes import (
     latest_per_key,
 )
 from changelake.plans.layers import current_decoded
-from changelake.plans.sqlparts import ENVELOPE_LOG_SQL, FLAT_TOPICS_SQL, date_sql, is_object_sql
+from changelake.plans.sqlparts import CURRENT_TRANSACOES_SQL, ENVELOPE_LOG_SQL, FLAT_TOPICS_SQL, date_sql, is_object_sql
 from changelake.sources import lake
 from changelake.sources.readers import read_feed, read_raw
 from changelake.spec import PROPERTY_CATALOG, TRANSACOES
@@ -446,3 +446,30 @@ SELECT topic, "partition" AS kafka_partition, "offset" AS kafka_offset, "timesta
 FROM (SELECT *, try(decode(value)) AS b FROM envelope_feed WHERE topic IN {_ENV_TOPICS})
 WHERE {is_object_sql('b')} AND (b ->> '$.op') IN ('r', 'c', 'u')
 """
+
+
+def _wire_amount_sql(x: str) -> str:
+    """DECIMAL amount -> base64 of its shortest big-endian two's complement (DuckDB)."""
+    v = f"CAST({x} * 100 AS BIGINT)"
+    width = " ".join(
+        f"WHEN {v} BETWEEN {-(1 << (8 * n - 1))} AND {(1 << (8 * n - 1)) - 1} THEN {n}" for n in range(1, 8)
+    )
+    n = f"(CASE {width} ELSE 8 END)"
+    return f"to_base64(unhex(right(lpad(hex({v}), 16, '0'), 2 * {n})))"
+
+
+def _json_number(x: str) -> str:
+    return f"coalesce(CAST({x} AS VARCHAR), 'null')"
+
+
+BACKFILL_AS_CHANGES_SQL = f"""
+SELECT transacao_id, 'source.public.transacoes' AS topic,
+       encode('{{"transacao_id":' || transacao_id || '}}') AS key,
+       encode('{{"transacao_id":' || transacao_id
+              || ',"imovel_id":' || {_json_number('imovel_id')}
+              || ',"morador_id":' || {_json_number('morador_id')}
+              || ',"data_transacao":' || {_json_number("data_transacao - DATE '1970-01-01'")}
+              || ',"valor_transacao":' || coalesce('"' || {_wire_amount_sql('valor_transacao')} || '"', 'null')
+              || '}}') AS value
+FROM {CURRENT_TRANSACOES_SQL}
+"""
