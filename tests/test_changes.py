@@ -134,3 +134,17 @@ def test_flat_rows_types_and_masking(spark):
     assert got[1]["data_transacao"] == "19939"
     assert got[1]["nome"] is None
     assert got[2]["nome"] == "12345" and got[2]["endereco"] is None
+
+
+def test_incremental_fold_resumes_after_a_stop(spark, log, workdir):
+    batched = log.withColumn("_v", F.datediff(F.to_date("kafka_timestamp"), F.lit(BASE_TS.date())) + 1)
+    root = f"{workdir}/state"
+    keys, order = ["table_name", "row_id"], ["lsn", "kafka_offset"]
+    # the first run stops after the first three days
+    first = fold_backlog(spark, root, batched.where(F.col("_v") <= 3), "_v", keys, order, base_every=2)
+    rest = fold_backlog(spark, root, batched, "_v", keys, order, base_every=2)
+    assert set(first).isdisjoint(rest)
+    inc = latest_state(spark, root, keys, order).drop("_v")
+    full = current_state(log, include_deletes=True)
+    cols = ["table_name", "row_id", "lsn", "kafka_offset", "op", *STATE_COLUMNS]
+    assert sorted(map(tuple, inc.select(cols).collect())) == sorted(map(tuple, full.select(cols).collect()))
