@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -116,11 +117,19 @@ def read_feed_stream(
 
     Offline stand-in for ``read_kafka``: the same columns, with files as the unit
     of progress. ``max_files_per_trigger`` bounds each micro-batch.
+
+    A replayed file is read by few tasks, so each micro-batch is spread over the
+    session's cores before its bodies are parsed (``read_kafka`` gets the same from
+    ``min_partitions``, without a shuffle). ``value`` is redefined after the spread
+    through a nondeterministic expression, which keeps the optimizer from moving
+    the parsing filters back below it.
     """
     reader = spark.readStream.schema(KAFKA_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(spark, table_path(tables_dir, name)))
+    stream = reader.parquet(_stream_path(spark, table_path(tables_dir, name)))
+    spread_value = F.when(F.spark_partition_id() >= 0, F.col("value"))
+    return stream.repartition(spark.sparkContext.defaultParallelism).withColumn("value", spread_value)
 
 
 def kafka_options(
