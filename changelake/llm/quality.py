@@ -1,0 +1,170 @@
+"""Quality rules: text statistics and likeness to trusted documents, in Spark's own functions only.
+
+Likeness is the log-likelihood ratio of a text's hashed one- and two-word sequences
+between two multinomials, one of trusted documents and one of the whole corpus, per
+sequence.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changelake.llm.common import free_name, stored
+
+BLANKS = " \t\n\x0b\f\r"
+GAP = r"[\x20\x09-\x0D]+"
+BUCKETS = 10_000
+#: Bits for a word's position while its text is searched for repetitions: up to 67 million words.
+PLACE_BITS = 26
+LABELLED_ROWS = 50_000
+#: Occurrences added to a bucket on both sides, so that rare sequences say little.
+PRIOR = 20
+
+
+def words_of(text: Column) -> Column:
+    """Words: runs of characters other than space and ``\\t\\n\\v\\f\\r``. Null and blank texts have none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
+
+
+def following(items: Column, steps: int) -> Column:
+    """The array without its first ``steps`` elements."""
+    return F.slice(items, steps + 1, F.greatest(F.size(items) - steps, F.lit(0)))
+
+
+def hashes_of(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def pairs_of(hashes: Column) -> Column:
+    """A hash of each word with the next one; for the last word, of it alone."""
+    return F.zip_with(hashes, following(hashes, 1), lambda a, b: F.xxhash64(a, b))
+
+
+def by_hash(grams: Column) -> Column:
+    """Hashes with their positions, sorted: the upper bits of each hash, then its position."""
+    placed = F.transform(grams, lambda g, i: F.shiftleft(F.shiftright(g, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))
+    return F.when(F.size(F.array_distinct(grams)) < F.size(grams), F.sort_array(placed)).otherwise(F.array().cast("array<bigint>"))
+
+
+def repeated_starts(ordered: Column) -> Column:
+    """Positions, in text order, of windows whose upper hash bits a neighbour in ``by_hash`` order shares."""
+    def same(a: Column, b: Column) -> Column:
+        return F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0
+
+    again = F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(x, F.get(ordered, k + 1)))
+    return F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")))
+
+
+def text_statistics(docs: DataFrame, text: str = "text", result: str = "statistics") -> DataFrame:
+    """All columns of ``docs`` plus ``statistics``.
+
+    ``n_words``; ``word_chars``, their characters; ``n_symbols``, characters of
+    ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
+    ``n_repeat_words``, words inside three-word windows that the text has more than once;
+    ``hashes`` and ``pairs``, hashes of each word and of each with the next. Null text counts as empty. Work per text grows as
+    n log n in its words. An existing column of that name is replaced.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != result.lower()]
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    names = [free_name(docs, n) for n in ("own_words", "own_hashes", "own_pairs", "own_grams", "own_order", "own_starts")]
+    words, hashes, pairs, starts = (F.col(names[k]) for k in (0, 1, 2, 5))
+    lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
+    found = docs.withColumn(names[0], words_of(F.col(f"`{text}`")))
+    found = found.withColumn(names[1], hashes_of(words))
+    found = found.withColumn(names[2], pairs_of(hashes))
+    grams = F.slice(F.zip_with(pairs, following(hashes, 2), lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    found = found.withColumn(names[3], grams)
+    found = found.withColumn(names[4], by_hash(F.col(names[3])))
+    found = found.withColumn(names[5], repeated_starts(F.col(names[4])))
+    spread = F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1), p + 3) - p))
+    return found.select(*kept, F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        (F.length(body) - F.length(F.regexp_replace(body, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.aggregate(spread, F.lit(0).cast("long"), lambda n, x: n + x).alias("n_repeat_words"),
+        hashes.alias("hashes"), pairs.alias("pairs")).alias(result))
+
+
+def bucket(value: Column) -> Column:
+    return F.pmod(value, F.lit(BUCKETS)).cast("int")
+
+
+class LikenessModel(NamedTuple):
+    weights: list[float]
+    threshold: float
+
+    def likeness(self, hashes: Column, pairs: Column) -> Column:
+        """Mean weight of a text's words and two-word sequences, 0 without words."""
+        table = F.split(F.lit(",".join(f"{w:.4f}" for w in self.weights)), ",").cast("array<double>")
+        each = F.zip_with(hashes, pairs, lambda a, b: F.get(table, bucket(a)) + F.get(table, bucket(b)))
+        total = F.aggregate(each, F.lit(0.0), lambda done, x: done + x)
+        return F.coalesce(F.try_divide(total, 2 * F.size(hashes)), F.lit(0.0))
+
+
+def fit_likeness(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 trusted: str = "quality = 1 and toxic = 0", untrusted: str = "quality = 0") -> LikenessModel:
+    """Weights and threshold of the likeness rule.
+
+    Corpus counts cover every word of every document. Trusted counts use one half of the
+    labelled documents (by a hash of the id), and the threshold is the lowest one that best
+    tells trusted from untrusted documents in the other half. At most ``LABELLED_ROWS``
+    labelled documents are used, drawn by hash. Without labels of both kinds in that half the threshold
+    lets every document pass. Repeated and null ids in ``labels`` count once and never.
+    """
+    good = F.coalesce(F.expr(trusted), F.lit(False))
+    known = labels.where(good | F.expr(untrusted)).groupBy(F.col(f"`{doc_id}`").alias("labelled")).agg(F.min(good).alias("good"))
+    known = known.where("labelled is not null").withColumn("draw", F.xxhash64("labelled")).orderBy("draw", "labelled").limit(LABELLED_ROWS)
+    known = stored(known.withColumn("fits", F.col("draw") % 2 == 0), "labelled")
+    hashed = docs.select(F.col(f"`{doc_id}`").alias("id"), hashes_of(words_of(F.col(f"`{text}`"))).alias("hashes"))
+    flagged = hashed.join(F.broadcast(known.where("fits and good").select("labelled")), F.col("id") == F.col("labelled"), "left")
+    grams = F.explode(F.concat("hashes", pairs_of(F.col("hashes"))))
+    counts = (flagged.select(F.col("labelled").isNotNull().cast("int").alias("good"), grams.alias("gram"))
+              .select("good", bucket(F.col("gram")).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect())
+    scale = sum(r["n"] for r in counts) / max(sum(r["good"] for r in counts), 1)
+    weights = [0.0] * BUCKETS
+    for r in counts:
+        weights[r["bucket"]] = math.log((r["good"] * scale + PRIOR) / (r["n"] + PRIOR))
+    model = LikenessModel(weights, -math.inf)
+    rest = hashed.join(F.broadcast(known.where("not fits")), F.col("id") == F.col("labelled"))
+    score = F.round(model.likeness(F.col("hashes"), pairs_of(F.col("hashes"))), 3)
+    scored = rest.where(F.size("hashes") > 0).groupBy(score.alias("score")).agg(F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("n")).orderBy("score").collect()
+    goods, bads = sum(r["good"] for r in scored), sum(r["n"] - r["good"] for r in scored)
+    if not goods or not bads:
+        return model
+    gain, best = 0.0, 0.0
+    for r, following in zip(scored, scored[1:], strict=False):  # gain: untrusted less trusted documents below the next score
+        gain += (r["n"] - r["good"]) / bads - r["good"] / goods
+        if gain > best:
+            best, model = gain, LikenessModel(weights, following["score"] - 0.0005)
+    return model
+
+
+def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", result: str = "verdict") -> DataFrame:
+    """All columns of ``docs`` plus ``verdict``: the text's statistics, ``base_failed``, ``likeness`` and ``kept``.
+
+    Texts of fewer than 50 words, or with over half of their words in repeated three-word
+    windows, fail; the others are kept if they are like trusted documents. Null and empty
+    texts fail. An existing column of that name is replaced.
+    """
+    name = free_name(docs, "statistics")
+    found = text_statistics(docs, text, name)
+    s = F.col(name)
+    found = found.withColumn(result, F.struct(
+        *[s[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        ((s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])).alias("base_failed"),
+        model.likeness(s["hashes"], s["pairs"]).alias("likeness")))
+    r = F.col(result)
+    return found.withColumn(result, r.withField("kept", ~r["base_failed"] & (r["likeness"] >= model.threshold))).drop(name)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics and the verdict on every document."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    model = fit_likeness(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return judge_quality(docs, model).select("doc_id", "verdict.*")
