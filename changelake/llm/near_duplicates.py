@@ -11,7 +11,6 @@ from its number of sets: more sets mean more chance agreements of thin segments.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.bytescan import WHITESPACE, WordScanner, mix, slices
-from changelake.llm.common import stored
+from changelake.llm.common import free_name, stored
 from changelake.llm.components import connected_components
 
 GROUP_ELEMENTS = 4_000_000
@@ -225,6 +224,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return named.join(names, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
+    """``docs`` without near-duplicates: the document with the smallest id of each group stays, unchanged.
+
+    An id that is given several times is dropped if any of its texts belongs to the group
+    of a smaller id; else its equal texts count once. Rows with a null id stay.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, **settings).where("doc_id is not null")
+    key = free_name(docs, "own_id")
+    ids = stored(groups.groupBy(F.col("doc_id").alias(key)).agg(
+        F.max(F.col("component_id") < F.col("doc_id")).alias("copy"), (F.count("*") > 1).alias("repeated")).where("copy or repeated"), "copies")
+    same = F.col(f"`{doc_id}`") == F.col(key)
+    return (docs.join(ids.select(key), same, "left_anti")
+            .unionByName(docs.join(ids.where("not copy").select(key), same, "left_semi").dropDuplicates([doc_id, text])))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, num=90)

@@ -160,7 +160,9 @@ def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", res
         ((s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])).alias("base_failed"),
         model.likeness(s["hashes"], s["pairs"]).alias("likeness")))
     r = F.col(result)
-    return found.withColumn(result, r.withField("kept", ~r["base_failed"] & (r["likeness"] >= model.threshold))).drop(name)
+    verdict = r.withField("kept", ~r["base_failed"] & (r["likeness"] >= model.threshold))
+    # Generated columns are computed once: a filter on the verdict would else pull all its expressions into itself.
+    return found.withColumn(result, F.explode(F.array(verdict))).drop(name)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
