@@ -14,7 +14,7 @@ from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.mixing import training_order, word_count
 from changelake.llm.near_duplicates import keep_one_per_group
 from changelake.llm.personal_data import redact_personal_data
-from changelake.llm.quality import fit_likeness, judge_quality
+from changelake.llm.text_quality import fit_likeness, judge_quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
