@@ -119,25 +119,35 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     found = source.mapInArrow(runs, f"doc_id {kind}, text_key long, runs array<struct<key:long,at:int,n:int,places:int>>")
     each = stored(found.select("doc_id", "text_key", F.explode("runs").alias("run")).select("doc_id", "text_key", "run.*"), "runs")
     shared = each.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1").select("key")
-    wanted = each.join(shared, "key").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("key", "at", "n")).alias("runs"))
+    wanted = each.withColumnRenamed("places", "run_places").join(shared, "key").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("key", "at", "n", F.col("run_places").alias("places"))).alias("runs"))
     data = F.encode("text", "utf-8")
     cut = source.join(wanted.withColumnsRenamed({"doc_id": "id", "text_key": "tk"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("tk")))
     cut = cut.withColumn("data", data).select("doc_id", "text_key", F.explode(F.transform("runs", lambda r: F.struct(
-        r["key"].alias("key"), r["at"].alias("at"), F.substring(F.col("data"), r["at"] + 1, r["n"] + length - 1).alias("body")))).alias("p"))
+        r["key"].alias("key"), r["at"].alias("at"), r["places"].alias("inner"), F.substring(F.col("data"), r["at"] + 1, r["n"] + length - 1).alias("body")))).alias("p"))
     pieces = stored(cut.select("doc_id", "text_key", "p.*", F.xxhash64("p.body").alias("body_key")), "pieces")
-    distinct = pieces.groupBy("key", "body_key").agg(F.first("body").alias("body"), F.count("*").alias("places"), F.min(F.struct("doc_id", "at", "text_key")).alias("first"))
+    distinct = pieces.groupBy("key", "body_key").agg(F.first("body").alias("body"), F.count("*").alias("places"), F.max("inner").alias("inner"), F.min(F.struct("doc_id", "at", "text_key")).alias("first"))
     distinct = stored(distinct, "distinct_pieces")
     shards = max(math.ceil((distinct.agg(F.sum(F.octet_length("body"))).first()[0] or 0) / SHARD_BYTES), 1)
 
     def sort_shard(group: pa.Table) -> pa.Table:
         group = group.sort_by([("id", "ascending"), ("at", "ascending")])
-        again, later = repeats_in_shard(group["body"].to_pylist(), group["places"].to_numpy(), np.arange(len(group)), length)
+        key, places, bodies = group["key"].to_numpy(), group["places"].to_numpy(), group["body"].to_pylist()
+        again = [[{"start": 0, "end": len(b)}] if n > 1 else [] for b, n in zip(bodies, places, strict=True)]
+        later: list[list[dict]] = [[] for _ in bodies]
+        # A piece without another of its key can only match its own copies, unless it repeats inside.
+        ordered = np.sort(key)
+        several = np.searchsorted(ordered, key, side="right") - np.searchsorted(ordered, key) > 1
+        open_ = np.flatnonzero(several | (group["inner"].to_numpy() > 1))
+        if len(open_):
+            found = repeats_in_shard([bodies[i] for i in open_], places[open_], open_, length)
+            for i, a, b in zip(open_, *found, strict=True):
+                again[i], later[i] = a, b
         return pa.table({"key": group["key"], "body_key": group["body_key"], "again": pa.array(again, RANGE_LIST), "later": pa.array(later, RANGE_LIST)})
 
-    flat = distinct.select("key", "body_key", "body", "places", F.col("first.doc_id").alias("id"), F.col("first.at").alias("at"), F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+    flat = distinct.select("key", "body_key", "body", "places", "inner", F.col("first.doc_id").alias("id"), F.col("first.at").alias("at"), F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
     judged = flat.groupBy("shard").applyInArrow(sort_shard, f"key long, body_key long, again {RANGES}, later {RANGES}")
     first = distinct.select("key", "body_key", "first")
-    placed = pieces.drop("body").join(judged, ["key", "body_key"]).join(first, ["key", "body_key"])
+    placed = pieces.drop("body", "inner").join(judged, ["key", "body_key"]).join(first, ["key", "body_key"])
     is_first = F.struct("doc_id", "at", "text_key").eqNullSafe(F.col("first"))
 
     def moved(ranges: str) -> F.Column:
