@@ -111,7 +111,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     """Weights and threshold of the likeness rule.
 
     Corpus counts cover every word of every document. Trusted counts use one half of the
-    labelled documents (by a hash of the id), and the threshold is the lowest one that best
+    labelled documents (by a hash of the id), and the threshold lies midway in the lowest gap that best
     tells trusted from untrusted documents in the other half. At most ``LABELLED_ROWS``
     labelled documents are used, drawn by hash. Without labels of both kinds in that half the threshold
     lets every document pass. Repeated and null ids in ``labels`` count once and never.
@@ -141,7 +141,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     for r, following in zip(scored, scored[1:], strict=False):  # gain: untrusted less trusted documents below the next score
         gain += (r["n"] - r["good"]) / bads - r["good"] / goods
         if gain > best:
-            best, model = gain, LikenessModel(weights, following["score"] - 0.0005)
+            best, model = gain, LikenessModel(weights, (r["score"] + following["score"]) / 2)
     return model
 
 
