@@ -17,11 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional minus sign and decimal digits only.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 # Standard padded base64: characters of the standard alphabet followed by at most
 # two '=' signs, the whole a multiple of four characters long.
-BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -131,7 +131,9 @@ def is_json_object(text: Column | str) -> Column:
     """
     t = _col(text)
     # Valid JSON whose first character is '{' has an object at its root.
-    is_object = F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{")
+    # Read as a list, the text must have exactly one element: two objects in a row don't parse.
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    is_object = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull() & t.rlike(r"^\s*\{")
     # The two-argument rtrim takes the characters to trim first.
     ends_with_brace = F.call_function("rtrim", F.lit(" \t\n\r"), t).endswith("}")
     balanced = F.when(_balanced(t), F.lit(True)).otherwise(_balanced(F.regexp_replace(t, _JSON_STRING, "")))

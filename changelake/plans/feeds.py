@@ -151,8 +151,6 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             present = F.array_contains("_keys", c.name)
             kind = F.schema_of_variant(F.try_variant_get("_v", f"$.{c.name}", "variant"))
             fits = kind.isin("VOID", *c.json_types)
-            if c.kind in ("id", "date"):
-                fits = fits | kind.rlike(r"^DECIMAL\(\d+,0\)$")
             items.append(F.when(~present, F.struct(F.lit(c.name).alias("field"), F.lit("missing").alias("issue"))))
             items.append(F.when(present & ~fits, F.struct(F.lit(c.name).alias("field"), F.lit("wrong_type").alias("issue"))))
         extras = F.transform(

@@ -11,6 +11,7 @@ is run twice, the result equals the fold of the whole log (``current_state``).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,34 @@ from changelake.plans.changelog import CURRENT_STATE_SQL, STATE_COLUMNS, change_
 from changelake.sources import lake
 from changelake.sources.readers import input_bytes, read_feed, table_path
 from changelake.spec import PROPERTY_CATALOG
+from changelake.streaming.runner import file_exists, list_children
 from changelake.streaming.state import fold_backlog, latest_state
 
+RUN_STEP = 1_000_000
 STATE_KEYS = ("table_name", "row_id")
 STATE_ORDER = ("lsn", "kafka_offset")
 
 
+def landed_runs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the deliveries landed whole under ``path``."""
+    found = [name for name, folder in list_children(spark, path) if folder and name.startswith("run=")]
+    return sorted(int(n[4:]) for n in found if file_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def land_log_by_day(spark: SparkSession, tables_dir: str, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Parse the envelope log once and store it partitioned by the UTC day of the message time.
+    """Parse the new messages of the envelope log and store them by the UTC day of the message time.
+
+    Each call lands one delivery, ``run=N``: the messages that no earlier delivery holds.
+    Returns all deliveries.
 
     Rows are clustered by day (and, for large inputs, by a hash of the key within the day)
     so that each day gets about as many files as its share of ``target_file_bytes``.
     """
     log = change_log(spark, tables_dir).where(F.col("row_id").isNotNull())
+    runs = landed_runs(spark, path)
+    if runs:
+        place = ["table_name", "kafka_partition", "kafka_offset"]
+        log = log.join(spark.read.parquet(*[f"{path}/run={n}" for n in runs]).select(*place), place, "left_anti")
     day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
     log = log.withColumn("day", day)
     feed_bytes = input_bytes(spark, table_path(tables_dir, "envelope_feed"))
@@ -43,20 +59,22 @@ def land_log_by_day(spark: SparkSession, tables_dir: str, path: str, target_file
     days = max(1, (span["hi"] - span["lo"]).days + 1) if span["lo"] is not None else 1
     files_per_day = max(1, math.ceil(feed_bytes / days / target_file_bytes))
     spread_key = F.pmod(F.xxhash64("table_name", "row_id"), F.lit(files_per_day))
-    log.repartition("day", spread_key).write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path)
+    log.repartition("day", spread_key).write.mode("overwrite").partitionBy("day").parquet(f"{path}/run={len(runs)}")
+    landed = [spark.read.schema(log.schema).parquet(f"{path}/run={n}").withColumn("run", F.lit(n)) for n in (*runs, len(runs))]
+    return reduce(DataFrame.unionByName, landed)
 
 
 def run_batches(spark: SparkSession, log: DataFrame, state_root: str, period: str = "day") -> list[int]:
     """Fold the log into state, one batch per period, skipping batches already completed.
 
-    A batch's number is its period's first day as a day count since 1970-01-01, so a
-    resumed or repeated run lines up with the versions already written. Returns the
-    batch numbers written.
+    A batch's number is its delivery's number times ``RUN_STEP`` plus its period's first
+    day as a day count since 1970-01-01. So a resumed run lines up with the versions
+    already written, and later messages of a finished day form a batch of their own.
+    Returns the batch numbers written.
     """
     day = F.to_date("day")
     start = F.trunc(day, "month") if period == "month" else day
-    keyed = log.withColumn("_batch", F.unix_date(start)).drop("day")
+    keyed = log.withColumn("_batch", F.unix_date(start) + F.col("run") * RUN_STEP).drop("day", "run")
     return fold_backlog(spark, state_root, keyed, "_batch", STATE_KEYS, STATE_ORDER)
 
 

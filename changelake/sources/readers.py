@@ -7,7 +7,6 @@ Parquet dataset per table, named ``<table>.parquet`` (a file or a folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -50,31 +49,8 @@ def read_raw(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame
 
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Kafka-shaped feed table, as a batch.
-
-    Parsing message bodies is CPU-heavy. When the scan has fewer splits than the
-    session has cores (a few large row groups), the messages are spread over the
-    cores first; a scan with enough splits is left as it is.
-    """
-    feed = read_table(spark, tables_dir, name).select(*KAFKA_SCHEMA.fieldNames())
-    return spread(spark, feed)
-
-
-def spread(spark: SparkSession, df: DataFrame, always_persist: bool = False) -> DataFrame:
-    """Round-robin ``df`` over the session's cores if it has fewer partitions than cores.
-
-    The spread rows are persisted (memory, then disk): the optimizer does not move
-    filters into a persisted relation, so parsing runs after the spread on every
-    core, and jobs that read the same feed several times share one scan. Only inputs
-    with fewer splits than cores are spread, so large feeds are never held.
-
-    ``always_persist`` persists ``df`` even when it is not spread, for a micro-batch
-    that is read more than once (the caller unpersists it).
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if always_persist else df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    """A Kafka-shaped feed table, as a batch: every call reads what the feed holds by then."""
+    return read_table(spark, tables_dir, name).select(*KAFKA_SCHEMA.fieldNames())
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:

@@ -137,7 +137,7 @@ def fold_backlog(
     winners = latest_per_key(batch, [*keys, version_col], list(order))
     (
         winners.withColumnRenamed(version_col, "v")
-        .repartition("v")
+        .repartition(F.col("v"), F.pmod(F.xxhash64(*keys), F.lit(8)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("v")

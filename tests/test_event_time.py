@@ -22,7 +22,7 @@ def envelope(table, op, key, lsn, commit, offset, after=None, tx=None):
     body = {
         "before": {keys[table]: key} if op == "d" else None,
         "after": None if op == "d" else {keys[table]: key, **(after or {})},
-        "source": {"ts_ms": ms, "schema": "public", "table": table, "lsn": lsn, "txId": None if tx is None else 1},
+        "source": {"ts_ms": ms, "schema": "public", "table": table, "lsn": lsn, "txId": None if tx is None else int(tx["id"].split(":")[0])},
         "op": op,
         "ts_ms": ms + 100,
         "transaction": tx,
@@ -97,11 +97,11 @@ def test_incomplete_transactions_are_skipped_whole(spark, workdir):
     after = {"tipo": "Casa", "condominio_id": 1, "valor": "AQ=="}
     rows = [
         envelope("imoveis", "r", 1, 1, t, 1, after),
-        # transaction A: both of its two changes are present
-        envelope("imoveis", "u", 1, 5, t, 2, {**after, "tipo": "Loja"}, {"id": "A", "total_order": 1, "data_collection_order": 1}),
-        envelope("imoveis", "c", 2, 6, t, 3, after, {"id": "A", "total_order": 2, "data_collection_order": 2}),
-        # transaction B: its first change is missing
-        envelope("imoveis", "u", 1, 9, t, 4, {**after, "tipo": "Terreno"}, {"id": "B", "total_order": 2, "data_collection_order": 2}),
+        # transaction 7: both of its two changes are present
+        envelope("imoveis", "u", 1, 5, t, 2, {**after, "tipo": "Loja"}, {"id": "7:5", "total_order": 1, "data_collection_order": 1}),
+        envelope("imoveis", "c", 2, 6, t, 3, after, {"id": "7:6", "total_order": 2, "data_collection_order": 2}),
+        # transaction 8: its first change is missing
+        envelope("imoveis", "u", 1, 9, t, 4, {**after, "tipo": "Terreno"}, {"id": "8:9", "total_order": 2, "data_collection_order": 2}),
     ]
     write_files(feeds, [rows])
     got = {r["row_id"]: r["tipo"] for r in changelog.consistent_transaction_snapshot(spark, feeds).collect()}

@@ -2,6 +2,7 @@
 
 import pytest
 
+from changelake.sources.readers import read_feed
 from changelake.plans import analytics, changelog, feeds, layers, quality
 from changelake.plans.layers import current_decoded
 
@@ -62,7 +63,6 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_topic_filter_reaches_the_scan(spark, sf0001, workdir):
-    # A feed in as many files as cores: no spreading, so the topic filter reaches the scan.
     cores = spark.sparkContext.defaultParallelism
     spark.read.parquet(f"{sf0001}/envelope_feed.parquet").repartition(cores).write.parquet(f"{workdir}/envelope_feed.parquet")
     text = plan(changelog.change_log(spark, workdir))
@@ -70,8 +70,9 @@ def test_topic_filter_reaches_the_scan(spark, sf0001, workdir):
     assert "PushedFilters: [In(topic" in text or "PushedFilters: [IsNotNull(topic), In(topic" in text
 
 
-def test_small_feed_is_parsed_after_spreading(spark, sf0001):
-    text = plan(changelog.change_log(spark, sf0001))
-    spread_at = text.index("RoundRobinPartitioning")
-    assert "from_json" not in text[spread_at:]
-    assert "parseJson" not in text[spread_at:]
+def test_feed_is_read_anew_each_time(spark, sf0001, workdir):
+    feed = spark.read.parquet(f"{sf0001}/change_feed.parquet")
+    feed.where("offset % 2 = 0").write.parquet(f"{workdir}/change_feed.parquet")
+    before = read_feed(spark, workdir, "change_feed").count()
+    feed.where("offset % 2 = 1").write.mode("append").parquet(f"{workdir}/change_feed.parquet")
+    assert before < read_feed(spark, workdir, "change_feed").count() == feed.count()
