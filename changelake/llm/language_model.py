@@ -25,7 +25,7 @@ HIDDEN = 32
 OFFSETS = (-2, -1, 1, 2)
 MASKED_SHARE = 8
 ROUNDS = 2
-BATCH = 1024
+BATCH = 4096
 RATE = 0.1
 GROUPS = 16
 BORDER = CODES * CODES
@@ -147,11 +147,11 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", result: str =
             words, sums = [], []
             for row, code, around, n in contexts(texts):
                 logs = np.zeros(len(code))
-                for a in range(0, len(code), 4 * BATCH):
-                    own = code[a:a + 4 * BATCH]
-                    _, found = predict(sent.value, around[:, a:a + 4 * BATCH])
+                for a in range(0, len(code), BATCH):
+                    own = code[a:a + BATCH]
+                    _, found = predict(sent.value, around[:, a:a + BATCH])
                     rows = np.arange(len(own))
-                    logs[a:a + 4 * BATCH] = found[rows, 0, own // CODES] + found[rows, 1, own % CODES]
+                    logs[a:a + BATCH] = found[rows, 0, own // CODES] + found[rows, 1, own % CODES]
                 words.append(np.bincount(row, minlength=n))
                 sums.append(np.bincount(row, weights=logs, minlength=n))
             none = np.zeros(0)
