@@ -26,6 +26,8 @@ OFFSETS = (-2, -1, 1, 2)
 MASKED_SHARE = 8
 ROUNDS = 2
 BATCH = 4096
+#: Steps for each slice of text at least, so that a small corpus is learned from too.
+LEAST_STEPS = 8
 RATE = 0.1
 GROUPS = 16
 BORDER = CODES * CODES
@@ -78,7 +80,7 @@ def train(model: Model, texts: Iterator[pa.Array], turn: int) -> int:
         for _, code, around, _ in contexts(batch):
             place = mix(np.arange(len(code), dtype=np.uint64) + np.uint64(len(code)))
             masked = np.flatnonzero(place % np.uint64(MASKED_SHARE) == turn)
-            for at in np.split(masked, range(BATCH, len(masked), BATCH)):
+            for at in np.array_split(masked, max(LEAST_STEPS, len(masked) // BATCH)):
                 if not len(at):
                     continue
                 near = around[:, at]

@@ -136,6 +136,10 @@ def linked_within(sets: list[np.ndarray], sides: np.ndarray, num: int, den: int)
     return label
 
 
+def entries(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(marks))], names=["key", "mark"])
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                           num: int = 80, den: int = 100) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: groups of documents linked by similar word n-grams.
@@ -159,6 +163,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     kind = source.schema["doc_id"].dataType.simpleString()
     profiles = stored(source.mapInArrow(profile, f"doc_id {kind}, n_shingles long, mark long"), "profiles")
     sets = profiles.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, marks, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
+            for grams in gram_sets(batch.column(0), words):
+                if len(grams) and (mark := fingerprint(grams)) not in seen:
+                    seen.add(mark)
+                    keys.append(grams[:len(grams) - -(-num * len(grams) // den) + 1])
+                    marks.append(np.full(len(keys[-1]), mark, dtype=np.int64))
+            yield entries(keys, marks)
+
+    # Linked sets share one of their least elements (all but the share that must agree, and one
+    # more), so a set that has each of those to itself has no links and is not indexed.
+    head = source.select("text").mapInArrow(heads, "key long, mark long")
+    common = head.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b").select("key")
+    sets = stored(sets.join(head.join(common, "key").select("mark").distinct(), "mark"), "sets")
     per_size = sets.groupBy(F.round(F.log(F.col("n").cast("double")) * 50).alias("step")).agg(F.max("n").alias("n"), F.count("*").alias("sets")).collect()
     bands = size_bands(max((r["n"] for r in per_size), default=1), num, den)
     lows = np.array([low for low, _ in bands])
@@ -188,10 +208,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             if keys:
                 yield entries(keys, marks)
 
-    def entries(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(marks))], names=["key", "mark"])
-
-    entry = source.select("text").mapInArrow(index, "key long, mark long")
+    hopeful = source.join(sets.select("doc_id").distinct(), "doc_id", "left_semi")
+    entry = hopeful.select("text").mapInArrow(index, "key long, mark long")
     shared = entry.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("last")).where("a < last")
     candidates = entry.join(shared, "key").where("mark > a").select("a", F.col("mark").alias("b")).distinct()
     groups = connected_components(candidates)
