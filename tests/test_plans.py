@@ -72,7 +72,7 @@ def test_topic_filter_reaches_the_scan(spark, sf0001, workdir):
 
 def test_feed_is_read_anew_each_time(spark, sf0001, workdir):
     feed = spark.read.parquet(f"{sf0001}/change_feed.parquet")
-    feed.where("offset % 2 = 0").write.parquet(f"{workdir}/change_feed.parquet")
+    feed.where("pmod(xxhash64(partition, offset), 2) = 0").write.parquet(f"{workdir}/change_feed.parquet")
     before = read_feed(spark, workdir, "change_feed").count()
-    feed.where("offset % 2 = 1").write.mode("append").parquet(f"{workdir}/change_feed.parquet")
+    feed.where("pmod(xxhash64(partition, offset), 2) = 1").write.mode("append").parquet(f"{workdir}/change_feed.parquet")
     assert before < read_feed(spark, workdir, "change_feed").count() == feed.count()

@@ -16,9 +16,9 @@ def test_messages_repeated_in_another_file_land_once(spark, sf0001, workdir):
 
 def test_incremental_state_takes_later_messages_of_a_finished_day(spark, sf0001, workdir):
     feed = spark.read.parquet(f"{sf0001}/envelope_feed.parquet")
-    feed.where("offset % 2 = 0").write.parquet(f"{workdir}/feeds/envelope_feed.parquet")
+    feed.where("pmod(xxhash64(partition, offset), 2) = 0").write.parquet(f"{workdir}/feeds/envelope_feed.parquet")
     incremental.incremental_merge(spark, f"{workdir}/feeds", root=f"{workdir}/state", period="month")
-    feed.where("offset % 2 = 1").write.mode("append").parquet(f"{workdir}/feeds/envelope_feed.parquet")
+    feed.where("pmod(xxhash64(partition, offset), 2) = 1").write.mode("append").parquet(f"{workdir}/feeds/envelope_feed.parquet")
     got = incremental.incremental_merge(spark, f"{workdir}/feeds", root=f"{workdir}/state", period="month")
     expected = changelog.current_state(spark, sf0001).select("table_name", "row_id", "lsn")
     assert got.select("table_name", "row_id", "lsn").exceptAll(expected).count() == 0
