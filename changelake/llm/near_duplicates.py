@@ -69,6 +69,15 @@ def size_bands(largest: int, num: int, den: int) -> list[tuple[int, int]]:
     return bands
 
 
+def head_length(n: int, num: int, den: int) -> int:
+    """How many of its least elements a set of ``n`` compares before it is indexed.
+
+    All but the share that must agree could be its own, so linked sets meet in the first
+    element after these; each further one is another element in which they must meet.
+    """
+    return n - -(-num * n // den) + 1 + n * num * (den - num) // (2 * den ** 2)
+
+
 def allocate(high: int, sets: int, num: int, den: int) -> tuple[int, int]:
     """``(segments, of these worth 2)`` for sets of up to ``high`` elements, at the least expected cost.
 
@@ -170,15 +179,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             for grams in gram_sets(batch.column(0), words):
                 if len(grams) and (mark := fingerprint(grams)) not in seen:
                     seen.add(mark)
-                    keys.append(grams[:len(grams) - -(-num * len(grams) // den) + 1])
+                    keys.append(grams[:head_length(len(grams), num, den)])
                     marks.append(np.full(len(keys[-1]), mark, dtype=np.int64))
             yield entries(keys, marks)
 
-    # Linked sets share one of their least elements (all but the share that must agree, and one
-    # more), so a set that has each of those to itself has no links and is not indexed.
+    # A set whose head shares too few elements with other heads has no links and is not indexed.
+    # Partners have at least num/den of its size, hence the cube.
     head = source.select("text").mapInArrow(heads, "key long, mark long")
     common = head.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b").select("key")
-    sets = stored(sets.join(head.join(common, "key").select("mark").distinct(), "mark"), "sets")
+    met = head.join(common, "key").distinct().groupBy("mark").agg(F.count("*").alias("met"))
+    sets = stored(sets.join(met, "mark").where(f"met * {2 * den ** 3} > n * {num ** 2 * (den - num)}").drop("met"), "sets")
     per_size = sets.groupBy(F.round(F.log(F.col("n").cast("double")) * 50).alias("step")).agg(F.max("n").alias("n"), F.count("*").alias("sets")).collect()
     bands = size_bands(max((r["n"] for r in per_size), default=1), num, den)
     lows = np.array([low for low, _ in bands])

@@ -54,8 +54,8 @@ def lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize(("words", "num"), [(3, 90), (5, 80), (2, 50)])
-def test_near_duplicates_equal_all_pairs(docs, rows, words, num):
+def groups_by_comparing_all(rows, words, num):
+    """``{doc_id: (set size, smallest linked id)}``."""
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall(lower(text))
@@ -66,8 +66,26 @@ def test_near_duplicates_equal_all_pairs(docs, rows, words, num):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= num * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("words", "num"), [(3, 90), (5, 80), (2, 50)])
+def test_near_duplicates_equal_all_pairs(docs, rows, words, num):
     got = near_duplicates.near_duplicate_groups(docs, words=words, num=num).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_comparing_all(rows, words, num)
+
+
+@pytest.mark.parametrize(("words", "num"), [(3, 90), (5, 80)])
+def test_near_duplicates_of_unequal_length(spark, words, num):
+    """Texts and their beginnings, cut where the similarity just reaches or just misses the limit."""
+    rows = []
+    for n in range(10, 400, 13):
+        text = [f"w{n}x{k}" for k in range(n + words - 1)]
+        least = -(-n * num // 100)
+        for size in (n, least - n % 2):
+            rows.append((len(rows), " ".join(text[:size + words - 1])))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=words, num=num).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_comparing_all(rows, words, num)
 
 
 @pytest.mark.parametrize("block_bytes", [200, 4_000_000])
