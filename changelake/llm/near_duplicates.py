@@ -22,7 +22,7 @@ from changelake.llm.bytescan import WHITESPACE, WordScanner, mix, slices
 from changelake.llm.common import free_name, stored
 from changelake.llm.components import connected_components
 
-GROUP_ELEMENTS = 4_000_000
+GROUP_ELEMENTS = 1_000_000
 STEPS = np.array([0xD6E8FEB86659FD93, 0xA5A3564E27F8862D, 0x8EBC6AF09C88C6E3, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9],
                  dtype=np.uint64)
 
@@ -116,15 +116,17 @@ def linked_within(sets: list[np.ndarray], sides: np.ndarray, num: int, den: int)
     ones at a time.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
     values = np.concatenate(sets)
-    order = np.lexsort((owner, values))
-    owner, values = owner[order], values[order]
+    order = np.argsort(values, kind="stable")
+    owner, values = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order], values[order]
+    same = values[1:] == values[:-1]
+    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
+    owner, values = owner[several], values[several]
     group = np.cumsum(np.concatenate(([True], values[1:] != values[:-1]))) - 1
     first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
     length = np.diff(np.append(first, len(values)))
     by_set = np.argsort(owner, kind="stable")
-    at = np.concatenate(([0], np.cumsum(sizes)))
+    at = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(sets)))))
     label = np.arange(len(sets))
     two_sided = len(np.unique(sides)) > 1
     for i in range(len(sets)):

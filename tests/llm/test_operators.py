@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,25 @@ def test_near_duplicates_of_unequal_length(spark, words, num):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_comparing_all(rows, words, num)
 
 
+@pytest.mark.parametrize("n_sides", [1, 2])
+def test_links_within_a_block_equal_all_pairs(n_sides):
+    draw = random.Random(n_sides)
+    sets = [set(draw.sample(range(1000), draw.randint(1, 30))) for _ in range(40)]
+    sets += [s - {min(s)} or s for s in sets] + [{5000}, {6000}]
+    sides = np.array([draw.randrange(n_sides) for _ in sets])
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            apart = n_sides == 1 or sides[a] != sides[b]
+            if apart and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    hashed = [np.array(sorted(s), dtype=np.uint64) for s in sets]
+    assert near_duplicates.linked_within(hashed, sides, 80, 100).tolist() == label
+    lone = near_duplicates.linked_within(hashed[-2:], sides[-2:], 80, 100)
+    assert lone.tolist() == [0, 1]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 4_000_000])
 def test_benchmark_words_equal_plain_search(spark, docs, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
