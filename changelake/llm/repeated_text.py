@@ -4,7 +4,9 @@ A corpus has too many suffixes for one sort, so windows are first dealt out by c
 each ``length``-byte window goes by the least hash of the short strings inside it, which
 equal windows share. Consecutive windows with one such key travel together as a piece
 of text. Only keys that occur twice are looked at further; their pieces are sorted by
-suffix in shards, where windows that agree over their whole length are neighbours.
+suffix in shards, where windows that agree over their whole length are neighbours. A
+passage that many texts share in different surroundings gives one key more pieces than a
+shard may hold; the windows of such keys are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.bytescan import mix, prefix_hashes, slices
@@ -99,6 +101,40 @@ RANGES = "array<struct<start:long,end:long>>"
 RANGE_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+def split_by_size(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pieces to sort, with their ``shard``, and those of keys with over ``SHARD_BYTES`` of text."""
+    size = F.sum(F.octet_length("body"))
+    large = stored(distinct.groupBy("key").agg(size.alias("size")).where(F.col("size") > SHARD_BYTES).select("key"), "large_keys")
+    small = distinct.join(F.broadcast(large), "key", "left_anti")
+    shards = max(math.ceil((small.agg(size).first()[0] or 0) / SHARD_BYTES), 1)
+    return small.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))), distinct.join(F.broadcast(large), "key", "left_semi")
+
+
+def repeats_by_window(distinct: DataFrame, length: int) -> DataFrame:
+    """``(key, body_key, again, later)`` as from ``repeats_in_shard``, for pieces with any repeated window.
+
+    Copies of a window are counted under two hashes of its whole text, so no task needs all pieces of a key.
+    """
+    def window(i: Column) -> Column:
+        text = F.substring(F.col("body"), i + 1, F.lit(length))
+        return F.struct(i.alias("i"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+    starts = F.sequence(F.lit(0), F.octet_length("body") - length)
+    windows = distinct.select("key", "body_key", "places", "first", F.explode(F.transform(starts, window)).alias("w"))
+    windows = windows.select("key", "body_key", "places", "w.*", F.struct("first.doc_id", (F.col("first.at") + F.col("w.i")).alias("at"), "first.text_key").alias("place"))
+    copies = windows.groupBy("a", "b").agg(F.sum("places").alias("copies"), F.min("place").alias("earliest")).where("copies > 1")
+    found = windows.join(stored(copies.drop("copies"), "repeated_windows"), ["a", "b"]).groupBy("key", "body_key").agg(
+        F.array_sort(F.collect_list("i")).alias("again"),
+        F.array_sort(F.collect_list(F.when(~F.col("place").eqNullSafe(F.col("earliest")), F.col("i")))).alias("later"))
+
+    def ranges(starts: str) -> Column:
+        begins = F.filter(starts, lambda i, k: ~F.get(F.col(starts), k - 1).eqNullSafe(i - 1))
+        ends = F.filter(starts, lambda i, k: ~F.get(F.col(starts), k + 1).eqNullSafe(i + 1))
+        return F.zip_with(begins, ends, lambda a, b: F.struct(a.cast("long").alias("start"), (b + length).cast("long").alias("end"))).alias(starts)
+
+    return found.select("key", "body_key", ranges("again"), ranges("later"))
+
+
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``(doc_id, text_key, again, later)`` for texts that share ``length`` bytes with any other place.
 
@@ -127,7 +163,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     pieces = stored(cut.select("doc_id", "text_key", "p.*", F.xxhash64("p.body").alias("body_key")), "pieces")
     distinct = pieces.groupBy("key", "body_key").agg(F.first("body").alias("body"), F.count("*").alias("places"), F.max("inner").alias("inner"), F.min(F.struct("doc_id", "at", "text_key")).alias("first"))
     distinct = stored(distinct, "distinct_pieces")
-    shards = max(math.ceil((distinct.agg(F.sum(F.octet_length("body"))).first()[0] or 0) / SHARD_BYTES), 1)
+    small, large = split_by_size(distinct)
 
     def sort_shard(group: pa.Table) -> pa.Table:
         group = group.sort_by([("id", "ascending"), ("at", "ascending")])
@@ -144,13 +180,14 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 again[i], later[i] = a, b
         return pa.table({"key": group["key"], "body_key": group["body_key"], "again": pa.array(again, RANGE_LIST), "later": pa.array(later, RANGE_LIST)})
 
-    flat = distinct.select("key", "body_key", "body", "places", "inner", F.col("first.doc_id").alias("id"), F.col("first.at").alias("at"), F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+    flat = small.select("key", "body_key", "body", "places", "inner", F.col("first.doc_id").alias("id"), F.col("first.at").alias("at"), "shard")
     judged = flat.groupBy("shard").applyInArrow(sort_shard, f"key long, body_key long, again {RANGES}, later {RANGES}")
+    judged = judged.unionByName(repeats_by_window(large, length))
     first = distinct.select("key", "body_key", "first")
     placed = pieces.drop("body", "inner").join(judged, ["key", "body_key"]).join(first, ["key", "body_key"])
     is_first = F.struct("doc_id", "at", "text_key").eqNullSafe(F.col("first"))
 
-    def moved(ranges: str) -> F.Column:
+    def moved(ranges: str) -> Column:
         return F.transform(ranges, lambda r: F.struct((r["start"] + F.col("at")).alias("start"), (r["end"] + F.col("at")).alias("end")))
 
     return placed.groupBy("doc_id", "text_key").agg(

@@ -130,8 +130,8 @@ def test_benchmark_words_equal_plain_search(spark, docs, rows, monkeypatch, bloc
         assert (r.contamination.n_words, r.contamination.n_hit, r.contamination["items"], r.row) == (len(w), len(hit), sorted(names), "kept")
 
 
-@pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_text_equals_comparing_all_windows(docs, rows, keep_first):
+def bytes_in_repeats(rows, keep_first):
+    """``{doc_id: (bytes, places removed)}``."""
     data = {i: (t or "").encode() for i, t, *_ in rows}
     places = {}
     for i, b in data.items():
@@ -141,8 +141,41 @@ def test_repeated_text_equals_comparing_all_windows(docs, rows, keep_first):
     for where in places.values():
         for i, k in (sorted(where)[1:] if keep_first else where) if len(where) > 1 else []:
             removed[i] |= set(range(k, k + 200))
+    return {i: (b, removed[i]) for i, b in data.items()}
+
+
+@pytest.mark.parametrize("shard_bytes", [1000, 2_000_000])
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeated_text_equals_comparing_all_windows(docs, rows, monkeypatch, keep_first, shard_bytes):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard_bytes)
+    expected = bytes_in_repeats(rows, keep_first)
     for r in repeated_text.remove_repeats(docs, keep_first=keep_first).collect():
-        assert bytes(r.kept) == bytes(x for k, x in enumerate(data[r.doc_id]) if k not in removed[r.doc_id])
+        data, removed = expected[r.doc_id]
+        assert bytes(r.kept) == bytes(x for k, x in enumerate(data) if k not in removed)
+
+
+def test_passage_in_many_surroundings_is_not_sorted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 20_000)
+    sorted_bytes = []
+    split = repeated_text.split_by_size
+
+    def watched(distinct):
+        small, large = split(distinct)
+        sorted_bytes.extend(r.size for r in small.groupBy("shard").agg(F.sum(F.octet_length("body")).alias("size")).collect())
+        return small, large
+
+    monkeypatch.setattr(repeated_text, "split_by_size", watched)
+    draw = random.Random(5)
+
+    def noise(n):
+        return "".join(draw.choices("abcdefgh ", k=n))
+
+    shared = noise(400)
+    rows = [(i, f"{noise(300)}<{shared}>{noise(300)}") for i in range(500)]
+    expected = bytes_in_repeats(rows, keep_first=True)
+    for r in repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.n_removed == len(expected[r.doc_id][1])
+    assert max(sorted_bytes, default=0) < 60_000
 
 
 def test_formatted_conversations_can_be_read_back(spark):
