@@ -18,8 +18,6 @@ from changelake.llm.common import free_name, stored
 BLANKS = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 BUCKETS = 10_000
-#: Bits for a word's position while its text is searched for repetitions: up to 67 million words.
-PLACE_BITS = 26
 LABELLED_ROWS = 50_000
 #: Occurrences added to a bucket on both sides, so that rare sequences say little.
 PRIOR = 20
@@ -45,18 +43,18 @@ def pairs_of(hashes: Column) -> Column:
 
 
 def by_hash(grams: Column) -> Column:
-    """Hashes with their positions, sorted: the upper bits of each hash, then its position."""
-    placed = F.transform(grams, lambda g, i: F.shiftleft(F.shiftright(g, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")))
-    return F.when(F.size(F.array_distinct(grams)) < F.size(grams), F.sort_array(placed)).otherwise(F.array().cast("array<bigint>"))
+    """``(gram, at)``: hashes with their positions, sorted; none if all hashes differ."""
+    placed = F.transform(grams, lambda g, i: F.struct(g.alias("gram"), i.alias("at")))
+    return F.when(F.size(F.array_distinct(grams)) < F.size(grams), F.sort_array(placed)).otherwise(F.array().cast("array<struct<gram:bigint,at:int>>"))
 
 
 def repeated_starts(ordered: Column) -> Column:
-    """Positions, in text order, of windows whose upper hash bits a neighbour in ``by_hash`` order shares."""
-    def same(a: Column, b: Column) -> Column:
-        return F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0
+    """Positions, in text order, of windows whose hash a neighbour in ``by_hash`` order shares."""
+    def same(x: Column, k: Column) -> Column:
+        return x["gram"].eqNullSafe(F.get(ordered, k)["gram"])
 
-    again = F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(x, F.get(ordered, k + 1)))
-    return F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")))
+    again = F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1))
+    return F.sort_array(F.transform(again, lambda x: x["at"]))
 
 
 def text_statistics(docs: DataFrame, text: str = "text", result: str = "statistics") -> DataFrame:

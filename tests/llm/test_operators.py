@@ -198,6 +198,12 @@ def test_text_statistics_equal_plain_python(docs):
         assert r.statistics.n_repeat_words == len({k + j for k, g in enumerate(grams) if g in again for j in range(3)})
 
 
+def test_windows_with_close_hashes_are_not_repeated(spark):
+    grams = spark.createDataFrame([([5 << 30, (5 << 30) + 1, -7, 9 << 40, -7],)], "grams array<long>")
+    found = grams.withColumn("ordered", text_quality.by_hash(F.col("grams"))).select(text_quality.repeated_starts(F.col("ordered")).alias("starts"))
+    assert found.first().starts == [2, 4]
+
+
 def test_likeness_tells_unlabelled_documents_apart(spark):
     draw = random.Random(1)
     good, bad = [f"good{k}" for k in range(50)], [f"bad{k}" for k in range(50)]
