@@ -2,7 +2,8 @@
 
 Likeness is the log-likelihood ratio of a text's hashed one- and two-word sequences
 between two multinomials, one of trusted documents and one of the whole corpus, per
-sequence.
+sequence. Toxicity is judged apart from it, by a text's worst passage: a few insults make
+a long and otherwise good text toxic.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.common import free_name, stored
@@ -21,6 +22,15 @@ BUCKETS = 10_000
 LABELLED_ROWS = 50_000
 #: Occurrences added to a bucket on both sides, so that rare sequences say little.
 PRIOR = 20
+#: Places for the weights of toxic words. Each word has two and counts with the lesser weight, so that others rarely share both.
+SLOTS = 1 << 17
+#: Steps of a stored weight for each unit. One byte per slot keeps the table a small constant in query plans.
+STEPS = 8
+#: Toxic words occur in so many labelled toxic documents, and so much more often there (as a logarithm) than in others.
+LEAST_TOXIC = 5
+LEAST_WEIGHT = 3.0
+#: What each word of a passage takes off the weight of its toxic words.
+WORD_COST = 0.1
 
 
 def words_of(text: Column) -> Column:
@@ -132,23 +142,91 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     rest = hashed.join(F.broadcast(known.where("not fits")), F.col("id") == F.col("labelled"))
     score = F.round(model.likeness(F.col("hashes"), pairs_of(F.col("hashes"))), 3)
     scored = rest.where(F.size("hashes") > 0).groupBy(score.alias("score")).agg(F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("n")).orderBy("score").collect()
+    threshold = best_gap(scored)
+    return model if threshold is None else LikenessModel(weights, threshold)
+
+
+def best_gap(scored: list[Row]) -> float | None:
+    """The middle of the lowest gap between scores that best tells good documents, above it, from the others.
+
+    ``scored`` has the number of documents ``n`` and of good ones ``good`` for each ``score``, in order.
+    None without documents of both kinds, or if no gap tells them apart.
+    """
     goods, bads = sum(r["good"] for r in scored), sum(r["n"] - r["good"] for r in scored)
     if not goods or not bads:
-        return model
-    gain, best = 0.0, 0.0
-    for r, following in zip(scored, scored[1:], strict=False):  # gain: untrusted less trusted documents below the next score
+        return None
+    gain, best, threshold = 0.0, 0.0, None
+    for r, following in zip(scored, scored[1:], strict=False):  # gain: other less good documents below the next score
         gain += (r["n"] - r["good"]) / bads - r["good"] / goods
         if gain > best:
-            best, model = gain, LikenessModel(weights, (r["score"] + following["score"]) / 2)
-    return model
+            best, threshold = gain, (r["score"] + following["score"]) / 2
+    return threshold
 
 
-def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", result: str = "verdict") -> DataFrame:
+def slots_of(value: Column) -> tuple[Column, Column]:
+    return F.pmod(value, F.lit(SLOTS)).cast("int"), F.pmod(F.shiftright(value, 32), F.lit(SLOTS)).cast("int")
+
+
+class ToxicityModel(NamedTuple):
+    weights: bytes
+    threshold: float
+
+    def toxicity(self, hashes: Column) -> Column:
+        """The greatest weight of any passage: that of its toxic words, less ``WORD_COST`` for each word."""
+        table = F.lit(self.weights)
+
+        def step(done: Column, h: Column) -> Column:
+            weight = F.least(*[F.ascii(F.substring(table, k + 1, F.lit(1)).cast("string")) for k in slots_of(h)]) / STEPS
+            here = F.greatest(F.lit(0.0), done["here"] + weight - WORD_COST)
+            return F.struct(here.alias("here"), F.greatest(done["most"], here).alias("most"))
+
+        return F.aggregate(hashes, F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("most")), step, lambda done: done["most"])
+
+    def is_toxic(self, hashes: Column) -> Column:
+        return F.lit(False) if self.threshold == math.inf else self.toxicity(hashes) > self.threshold
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic = 1") -> ToxicityModel:
+    """Weights and threshold of the toxicity rule.
+
+    One half of the labelled documents (by a hash of the id) gives the weights: how much more
+    often a word is in toxic documents than in others. The threshold is where the other half
+    is best told apart. At most ``LABELLED_ROWS`` labelled documents are used, drawn by hash. Without
+    toxic and other documents in both halves no document is toxic. An id with any toxic label is toxic.
+    """
+    known = labels.where(F.col(f"`{doc_id}`").isNotNull()).groupBy(F.col(f"`{doc_id}`").alias("labelled")).agg(F.max(F.coalesce(F.expr(toxic), F.lit(False)).cast("int")).alias("toxic"))
+    known = known.withColumn("draw", F.xxhash64("labelled")).orderBy("draw", "labelled").limit(LABELLED_ROWS)
+    known = stored(known.withColumn("fits", F.col("draw") % 2 == 0), "toxic_labels")
+
+    def labelled(half: str) -> DataFrame:
+        own = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+        return own.join(F.broadcast(known.where(half)), F.col("id") == F.col("labelled")).select("toxic", hashes_of(words_of(F.col("text"))).alias("hashes"))
+
+    n, n_toxic = known.where("fits").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
+        return ToxicityModel(b"", math.inf)
+    often = (F.col("toxic") + 0.5) / (n_toxic + 1)
+    weight = F.log(often / ((F.col("n") - F.col("toxic") + 0.5) / (n - n_toxic + 1)))
+    words = (labelled("fits").select("toxic", F.explode(F.array_distinct("hashes")).alias("word"))
+             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= LEAST_TOXIC)
+             .select(*[k.alias(name) for k, name in zip(slots_of(F.col("word")), "ab", strict=True)], weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT))
+    weights = bytearray(SLOTS)
+    for *slots, w in words.collect():
+        for k in slots:
+            weights[k] = max(weights[k], min(round(w * STEPS), 127))
+    model = ToxicityModel(bytes(weights), math.inf)
+    score = F.round(model.toxicity(F.col("hashes")), 2)
+    scored = labelled("not fits").groupBy(score.alias("score")).agg(F.sum("toxic").alias("good"), F.count("*").alias("n")).orderBy("score").collect()
+    threshold = best_gap(scored)
+    return model if threshold is None else ToxicityModel(model.weights, threshold)
+
+
+def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", result: str = "verdict", toxicity: ToxicityModel | None = None) -> DataFrame:
     """All columns of ``docs`` plus ``verdict``: the text's statistics, ``base_failed``, ``likeness`` and ``kept``.
 
     Texts of fewer than 50 words, or with over half of their words in repeated three-word
-    windows, fail; the others are kept if they are like trusted documents. Null and empty
-    texts fail. An existing column of that name is replaced.
+    windows, fail; the others are kept if they are like trusted documents and, where
+    ``toxicity`` is given, not toxic. Null and empty texts fail. An existing column of that name is replaced.
     """
     name = free_name(docs, "statistics")
     found = text_statistics(docs, text, name)
@@ -158,7 +236,8 @@ def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", res
         ((s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])).alias("base_failed"),
         model.likeness(s["hashes"], s["pairs"]).alias("likeness")))
     r = F.col(result)
-    verdict = r.withField("kept", ~r["base_failed"] & (r["likeness"] >= model.threshold))
+    toxic = toxicity.is_toxic(s["hashes"]) if toxicity else F.lit(False)
+    verdict = r.withField("kept", ~r["base_failed"] & (r["likeness"] >= model.threshold) & ~toxic)
     # Generated columns are computed once: a filter on the verdict would else pull all its expressions into itself.
     return found.withColumn(result, F.explode(F.array(verdict))).drop(name)
 
@@ -166,5 +245,5 @@ def judge_quality(docs: DataFrame, model: LikenessModel, text: str = "text", res
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics and the verdict on every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_likeness(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, model).select("doc_id", "verdict.*")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return judge_quality(docs, fit_likeness(docs, labels), toxicity=fit_toxicity(docs, labels)).select("doc_id", "verdict.*")

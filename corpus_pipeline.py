@@ -14,14 +14,15 @@ from changelake.llm.decontamination import drop_contaminated
 from changelake.llm.mixing import training_order, word_count
 from changelake.llm.near_duplicates import keep_one_per_group
 from changelake.llm.personal_data import redact_personal_data
-from changelake.llm.text_quality import fit_likeness, judge_quality
+from changelake.llm.text_quality import fit_likeness, fit_toxicity, judge_quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules and are not toxic."""
     verdict = free_name(docs, "verdict")
-    model = fit_likeness(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, model, result=verdict).where(F.col(verdict)["kept"]).drop(verdict)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    judged = judge_quality(docs, fit_likeness(docs, labels), result=verdict, toxicity=fit_toxicity(docs, labels))
+    return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

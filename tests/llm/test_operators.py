@@ -214,6 +214,22 @@ def test_likeness_tells_unlabelled_documents_apart(spark):
     assert all(r.verdict.kept == (r.doc_id % 4 > 0) for r in judged)
 
 
+def test_toxic_documents_of_good_quality_are_dropped(spark):
+    # Made-up texts: some have three made-up insults among many harmless words.
+    draw = random.Random(2)
+    rows = []
+    for i in range(400):
+        words = draw.choices([f"word{k}" for k in range(200)], k=draw.choice([80, 600]))
+        if i % 4 == 0:
+            words[40:40] = draw.choices(["grobblehead", "snotwit", "mudbrain"], k=3)
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    model = text_quality.fit_likeness(docs, labels)
+    judged = text_quality.judge_quality(docs, model, toxicity=text_quality.fit_toxicity(docs, labels)).where("doc_id >= 200").collect()
+    assert all(r.verdict.kept == (r.doc_id % 4 > 0) for r in judged)
+
+
 def test_context_finds_identifiers_of_unknown_form(spark):
     # Made-up contact lines: the words before mail addresses also stand before another kind of identifier.
     rows = [(i, f"text {i} reach me under user{i}@example.org thanks") for i in range(40)]
@@ -273,5 +289,5 @@ def test_empty_tables(spark):
     assert repeated_text.remove_repeats(none).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert mixing.mix_sources(none, F.lit(1)).count() == 0
-    assert text_quality.judge_quality(none, text_quality.fit_likeness(none, labels)).count() == 0
+    assert text_quality.judge_quality(none, text_quality.fit_likeness(none, labels), toxicity=text_quality.fit_toxicity(none, labels)).count() == 0
     assert language_model.score_texts(none, language_model.fit_language_model(none)).count() == 0
