@@ -28,7 +28,8 @@ from changelake.llm.common import with_python_column
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_BITS = 256
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+MERGED_AT_ONCE = 150_000
 NONE = -1
 
 
@@ -50,15 +51,15 @@ class Merges:
                 if left is not None and right is not None:
                     found[left * self.base + right] = rank
         self.pairs = np.array(sorted(found), dtype=np.int64)
-        self.joined = np.array([found[p] for p in self.pairs.tolist()] + [NONE], dtype=np.int64)
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.joined = np.array([found[p] for p in self.pairs.tolist()] + [NONE], dtype=np.int32)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.of_bytes = self.rank(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left * self.base + right
+        pair = left.astype(np.int64) * self.base + right
         at = np.searchsorted(self.pairs, pair)
         found = np.append(self.pairs, NONE)[at] == pair
-        return np.where(found, self.joined[at], NONE)
+        return np.where(found, self.joined[at], np.int32(NONE))
 
 
 class RankQueue:
@@ -101,17 +102,18 @@ def merge_pieces(pieces: list[bytes], merges: Merges, one_by_one: bool = False)
     """
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     n, ends = len(data), np.cumsum([len(p) for p in pieces])
-    owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
-    token = np.append(merges.bytes[data], 0)
-    after, before = np.arange(1, n + 2), np.arange(-1, n)  # place n stands for no part
+    place = np.int32 if n < 1 << 31 else np.int64
+    owner = np.repeat(np.arange(len(pieces), dtype=np.int32), [len(p) for p in pieces])
+    token = np.append(merges.bytes[data], np.int32(0))
+    after, before = np.arange(1, n + 2, dtype=place), np.arange(-1, n, dtype=place)  # place n stands for no part
     after[ends - 1] = before[np.append(0, ends[:-1])] = after[n] = n
-    waiting = np.full(n + 1, NONE)  # rank of each part with the next one
-    waiting[:n - 1] = merges.of_bytes[data[:-1].astype(np.int64) * 256 + data[1:]]
+    waiting = np.full(n + 1, NONE, dtype=np.int32)  # rank of each part with the next one
+    waiting[:n - 1] = merges.of_bytes[data[:-1].astype(np.int32) * 256 + data[1:]]
     waiting[ends - 1] = NONE
     is_part = np.ones(n, dtype=bool)
     again = np.zeros(len(pieces), dtype=bool)
     queue = RankQueue()
-    first = np.flatnonzero(waiting != NONE)
+    first = np.flatnonzero(waiting != NONE).astype(place)
     queue.push(waiting[first], first)
     while queue.groups:
         rank, left = queue.pop()
@@ -167,17 +169,25 @@ class Encoder:
         self.pieces, self.tokens, self.starts = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self.pieces) > REMEMBERED:
-            self.forget()
-        number = self.pieces.__getitem__
-        cut_texts = [np.fromiter((number(m[0]) for m in self.cut.finditer(t.as_py() or "")), np.int32) for t in texts]
+        found, waiting = [], []
+        for text in texts:
+            if len(self.pieces) > REMEMBERED and not waiting:
+                self.forget()
+            number = self.pieces.__getitem__
+            waiting.append(np.fromiter((number(m[0]) for m in self.cut.finditer(text.as_py() or "")), np.int32))
+            if len(self.pieces) - len(self.starts) >= MERGED_AT_ONCE:
+                found, waiting = found + self.merge(waiting), []
+        found += self.merge(waiting)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate((self.tokens[:0], *found)))
+
+    def merge(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+        """Token ids of texts that are given as numbers of pieces."""
         new = [p.encode() for p in islice(self.pieces, len(self.starts) - 1, None)]
         if new:
             ids = merge_pieces(new, self.merges)
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
             self.tokens = np.concatenate((self.tokens, *ids))
-        found = [self.ids(pieces) for pieces in cut_texts]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate((self.tokens[:0], *found)))
+        return [self.ids(pieces) for pieces in texts]
 
     def ids(self, pieces: np.ndarray) -> np.ndarray:
         start = self.starts[pieces]
