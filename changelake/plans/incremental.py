@@ -10,58 +10,32 @@ is run twice, the result equals the fold of the whole log (``current_state``).
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators.changes import decode_columns
+from changelake.operators.changes import decode_columns, distinct_messages, envelope_changes
 from changelake.plans.changelog import CURRENT_STATE_SQL, STATE_COLUMNS, change_log
 from changelake.sources import lake
-from changelake.sources.readers import input_bytes, read_feed, table_path
+from changelake.sources.deliveries import completed, read_deliveries, record, undelivered
+from changelake.sources.readers import read_feed
 from changelake.spec import PROPERTY_CATALOG
-from changelake.streaming.runner import file_exists, list_children
-from changelake.streaming.state import fold_backlog, latest_state
+from changelake.streaming.state import completed_versions, fold_backlog, latest_state
 
 RUN_STEP = 1_000_000
 STATE_KEYS = ("table_name", "row_id")
 STATE_ORDER = ("lsn", "kafka_offset")
 
 
-def landed_runs(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the deliveries landed whole under ``path``."""
-    found = [name for name, folder in list_children(spark, path) if folder and name.startswith("run=")]
-    return sorted(int(n[4:]) for n in found if file_exists(spark, f"{path}/{n}/_SUCCESS"))
-
-
-def land_log_by_day(spark: SparkSession, tables_dir: str, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Parse the new messages of the envelope log and store them by the UTC day of the message time.
-
-    Each call lands one delivery, ``run=N``: the messages that no earlier delivery holds.
-    Returns all deliveries.
+def land_log(spark: SparkSession, tables_dir: str, path: str) -> int | None:
+    """Parse the new messages of the envelope log and land them as one delivery, by the UTC day of the message time.
 
-    Rows are clustered by day (and, for large inputs, by a hash of the key within the day)
-    so that each day gets about as many files as its share of ``target_file_bytes``.
+    Returns the delivery's number, or None when nothing is new.
     """
-    log = change_log(spark, tables_dir).where(F.col("row_id").isNotNull())
-    runs = landed_runs(spark, path)
-    if runs:
-        place = ["table_name", "kafka_partition", "kafka_offset"]
-        log = log.join(spark.read.parquet(*[f"{path}/run={n}" for n in runs]).select(*place), place, "left_anti")
-    day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(86_400_000_000)).cast("int")), "yyyy-MM-dd")
-    log = log.withColumn("day", day)
-    feed_bytes = input_bytes(spark, table_path(tables_dir, "envelope_feed"))
-    # Days covered, from the message times alone (one column, no parsing).
-    span = read_feed(spark, tables_dir, "envelope_feed").agg(
-        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
-    ).first()
-    days = max(1, (span["hi"] - span["lo"]).days + 1) if span["lo"] is not None else 1
-    files_per_day = max(1, math.ceil(feed_bytes / days / target_file_bytes))
-    spread_key = F.pmod(F.xxhash64("table_name", "row_id"), F.lit(files_per_day))
-    log.repartition("day", spread_key).write.mode("overwrite").partitionBy("day").parquet(f"{path}/run={len(runs)}")
-    landed = [spark.read.schema(log.schema).parquet(f"{path}/run={n}").withColumn("run", F.lit(n)) for n in (*runs, len(runs))]
-    return reduce(DataFrame.unionByName, landed)
+    new = undelivered(distinct_messages(read_feed(spark, tables_dir, "envelope_feed")), path)
+    log = envelope_changes(new, PROPERTY_CATALOG).where(F.col("row_id").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / F.lit(86_400_000_000)).cast("int"))
+    # Each day's rows are clustered into few files; adaptive execution splits days that are too large for one.
+    return record(log.withColumn("day", F.date_format(day, "yyyy-MM-dd")).hint("rebalance", "day"), path, partition_by=("day",))
 
 
 def run_batches(spark: SparkSession, log: DataFrame, state_root: str, period: str = "day") -> list[int]:
@@ -72,9 +46,9 @@ def run_batches(spark: SparkSession, log: DataFrame, state_root: str, period: st
     already written, and later messages of a finished day form a batch of their own.
     Returns the batch numbers written.
     """
-    day = F.to_date("day")
+    day = F.to_date(F.col("day").cast("string"))
     start = F.trunc(day, "month") if period == "month" else day
-    keyed = log.withColumn("_batch", F.unix_date(start) + F.col("run") * RUN_STEP).drop("day", "run")
+    keyed = log.withColumn("_batch", F.unix_date(start) + F.col("delivery") * RUN_STEP).drop("day", "delivery")
     return fold_backlog(spark, state_root, keyed, "_batch", STATE_KEYS, STATE_ORDER)
 
 
@@ -86,9 +60,15 @@ def published_state(state: DataFrame) -> DataFrame:
 def incremental_merge(spark: SparkSession, tables_dir: str, root: str | None = None, period: str = "day") -> DataFrame:
     """Current state built by folding one batch of envelope changes per ``period`` into the last state."""
     root = root or lake.new_run_dir(spark, "incremental")
-    log = land_log_by_day(spark, tables_dir, f"{root}/log")
-    run_batches(spark, log, f"{root}/state", period)
-    return published_state(latest_state(spark, f"{root}/state", STATE_KEYS, STATE_ORDER))
+    land_log(spark, tables_dir, f"{root}/log")
+    # Deliveries whose folding was cut short are folded now; finished ones are not read.
+    folded = {version // RUN_STEP for version in completed_versions(spark, f"{root}/state")}
+    last = max(folded, default=-1)
+    pending = read_deliveries(spark, f"{root}/log", [n for n in completed(spark, f"{root}/log") if n >= last])
+    if pending is not None:
+        run_batches(spark, pending, f"{root}/state", period)
+    state = latest_state(spark, f"{root}/state", STATE_KEYS, STATE_ORDER)
+    return published_state(state if state is not None else change_log(spark, tables_dir).limit(0))
 
 
 # The fold of every batch equals the fold of the whole log, stated in DuckDB SQL.

@@ -89,13 +89,13 @@ def condominiums_snapshot(spark: SparkSession, tables_dir: str, run_date=DEFAULT
 
 
 def refine(spark: SparkSession, snapshot_root: str, refined_root: str, as_of=None) -> dict[str, str]:
-    """Build the three marts from exactly one snapshot date and replace them.
+    """Build the three marts from exactly one snapshot date and replace them in one step.
 
     Errors propagate: a failed read or write fails the job.
     """
     tx = lake.read_snapshot(spark, snapshot_root, "transacoes", as_of=as_of)
     props = lake.read_snapshot(spark, snapshot_root, "imoveis", as_of=as_of)
-    return {name: lake.write_mart(df, refined_root, name) for name, df in M.refine(tx, props).items()}
+    return lake.publish_marts(M.refine(tx, props), refined_root)
 
 
 def read_marts(spark: SparkSession, refined_root: str) -> dict[str, DataFrame]:
@@ -114,7 +114,7 @@ def refine_marts(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE
 def _publish_one(spark, tables_dir, mart_name, build, root):
     root = root or lake.new_run_dir(spark, mart_name)
     df = build(current_decoded(spark, tables_dir, "transacoes"), current_decoded(spark, tables_dir, "imoveis"))
-    lake.write_mart(df, root, mart_name)
+    lake.publish_marts({mart_name: df}, root)
     return lake.read_mart(spark, root, mart_name)
 
 

@@ -93,12 +93,36 @@ def read_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date | s
     return reader.parquet(path).withColumn("snapshot_date", F.lit(day))
 
 
-def write_mart(df: DataFrame, root: str, name: str) -> str:
-    """Replace a named mart."""
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _numbered(spark: SparkSession, path: str) -> list[int]:
+    if not path_exists(spark, path):
+        return []
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [st.getPath().getName() for st in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+
+def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Replace the marts of a folder in one step; returns their paths by name.
+
+    They are written to a version folder of their own. A marker under ``<root>/published``,
+    created last, makes readers turn to it, so they see all old marts or all new ones. Older
+    versions stay, for readers that still use them.
+    """
+    root = root.rstrip("/")
+    spark = next(iter(marts.values())).sparkSession
+    version = max(_numbered(spark, f"{root}/marts"), default=-1) + 1
+    paths = {name: f"{root}/marts/version={version}/{name}" for name in marts}
+    for name, df in marts.items():
+        df.write.parquet(paths[name])
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/published/version={version}")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, False).close()
+    return paths
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    """A mart as it was published last."""
+    root = root.rstrip("/")
+    versions = _numbered(spark, f"{root}/published")
+    if not versions:
+        raise FileNotFoundError(f"no marts published under {root}")
+    return spark.read.parquet(f"{root}/marts/version={versions[-1]}/{name}")

@@ -44,7 +44,7 @@ def test_refine_reads_exactly_one_snapshot(spark, sf0001, workdir):
     marts = layers.read_marts(spark, f"{root}/refined")
     once = layers.daily_by_property_type(spark, sf0001)
     assert marts["transacoes_diarias_por_tipo"].count() == once.count()
-    assert sorted(os.listdir(f"{root}/refined")) == ["transacoes_diarias_por_tipo", "transacoes_por_condominio", "valor_total_por_morador"]
+    assert sorted(os.listdir(f"{root}/refined/marts/version=0")) == ["transacoes_diarias_por_tipo", "transacoes_por_condominio", "valor_total_por_morador"]
 
 
 def test_refine_raises_without_snapshot(spark, workdir):
@@ -58,5 +58,5 @@ def test_end_to_end_rerun_gives_same_marts(spark, sf0001, workdir):
     rows1 = sorted(map(tuple, first.collect()), key=repr)
     second = pipeline.end_to_end_marts(spark, sf0001, root=root)
     assert sorted(map(tuple, second.collect()), key=repr) == rows1
-    assert os.path.isdir(f"{root}/raw/landed/table_name=transacoes")
+    assert os.path.isdir(f"{root}/raw/rows/delivery=0/table_name=transacoes")
     assert os.path.isdir(f"{root}/transform/transacoes/snapshot_date=2024-06-01")
