@@ -209,24 +209,6 @@ def property_value_at_transaction(spark: SparkSession, tables_dir: str) -> DataF
     return matched.select("transacao_id", "lsn", "imovel_id", "valor_transacao", "property_valor")
 
 
-def consistent_transaction_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state built only from complete source transactions.
-
-    Changes of one database transaction share ``source.txId``, and each carries its
-    position in the transaction (``transaction.total_order``). A transaction whose
-    positions 1..n are not all present in the log is incomplete, and none of its changes
-    are applied, so the state never shows part of a transaction. Changes outside any
-    transaction (snapshot reads) are always applied.
-    """
-    log = change_log(spark, tables_dir)
-    per_tx = log.where(F.col("transaction_id").isNotNull()).groupBy("tx_id").agg(
-        F.count_distinct("transaction_order").alias("_seen"), F.max("transaction_order").alias("_expected")
-    )
-    incomplete = per_tx.where(F.col("_seen") < F.col("_expected")).select("tx_id")
-    complete = log.join(incomplete, "tx_id", "left_anti")
-    return decoded_state(complete)
-
-
 # What these jobs return, stated in DuckDB SQL over the envelope feed.
 CURRENT_STATE_SQL = f"SELECT {STATE_SELECT_SQL} FROM {folded_sql()} WHERE op <> 'd'"
 

@@ -188,3 +188,18 @@ FLAT_ROWS_SQL = (
     + f"FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM change_feed) WHERE topic IN {FLAT_TOPICS_SQL}) "
     + "WHERE b IS NOT NULL)"
 )
+
+
+# The parsed change log with the id of each change's source transaction.
+TX_CHANGES_SQL = (
+    ENVELOPE_LOG_SQL.replace("capture_ms, kafka_partition", "capture_ms, tx_id, kafka_partition", 1)
+    .replace("AS capture_ms ", "AS capture_ms, try_cast(b ->> '$.source.txId' AS BIGINT) AS tx_id ", 1)
+)
+
+# Parsable markers of source transactions.
+TX_MARKERS_SQL = (
+    "(SELECT try_cast(split_part(b ->> '$.id', ':', 1) AS BIGINT) AS tx_id, b ->> '$.status' AS status, "
+    "try_cast(b ->> '$.event_count' AS BIGINT) AS event_count, b -> '$.data_collections' AS collections "
+    "FROM (SELECT try(decode(value)) AS b FROM transaction_feed WHERE topic = 'dbserver1.transaction') "
+    f"WHERE {is_object_sql('b')} AND b ->> '$.status' IN ('BEGIN', 'END') AND try_cast(split_part(b ->> '$.id', ':', 1) AS BIGINT) IS NOT NULL)"
+)
