@@ -93,12 +93,13 @@ def read_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date | s
     return reader.parquet(path).withColumn("snapshot_date", F.lit(day))
 
 
-def _numbered(spark: SparkSession, path: str) -> list[int]:
+def numbered(spark: SparkSession, path: str, name: str = "version") -> list[int]:
+    """The numbers ``n`` of the entries ``name=n`` of a folder, in order."""
     if not path_exists(spark, path):
         return []
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     names = [st.getPath().getName() for st in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{name}="))
 
 
 def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, str]:
@@ -110,7 +111,7 @@ def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, str]:
     """
     root = root.rstrip("/")
     spark = next(iter(marts.values())).sparkSession
-    version = max(_numbered(spark, f"{root}/marts"), default=-1) + 1
+    version = max(numbered(spark, f"{root}/marts"), default=-1) + 1
     paths = {name: f"{root}/marts/version={version}/{name}" for name in marts}
     for name, df in marts.items():
         df.write.parquet(paths[name])
@@ -122,7 +123,7 @@ def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, str]:
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A mart as it was published last."""
     root = root.rstrip("/")
-    versions = _numbered(spark, f"{root}/published")
+    versions = numbered(spark, f"{root}/published")
     if not versions:
         raise FileNotFoundError(f"no marts published under {root}")
     return spark.read.parquet(f"{root}/marts/version={versions[-1]}/{name}")

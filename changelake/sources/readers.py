@@ -6,6 +6,9 @@ Parquet dataset per table, named ``<table>.parquet`` (a file or a folder).
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -111,13 +114,15 @@ def read_feed_stream(
 def kafka_options(
     servers: str,
     topics: list[str],
-    starting: str = "earliest",
+    starting: str | dt.datetime = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a set of change topics.
 
-    ``starting`` is ``earliest`` (replay the topic) or ``latest`` (Spark's default).
+    ``starting`` is ``earliest`` (replay the topic), ``latest`` (Spark's default) or a moment:
+    each partition then begins at its first message of that time or later, and one without
+    such a message at its end.
     ``max_offsets_per_trigger`` bounds each micro-batch; ``min_partitions`` splits the
     offset ranges of few topic partitions over more tasks, without a shuffle, so that
     body parsing uses every core.
@@ -125,9 +130,15 @@ def kafka_options(
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
-        "startingOffsets": starting,
         "failOnDataLoss": "true",
     }
+    if starting in ("earliest", "latest"):
+        opts["startingOffsets"] = starting
+    else:
+        moment = dt.datetime.fromisoformat(str(starting).replace("Z", "+00:00"))
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
+        opts["startingTimestamp"] = str(math.ceil(moment.timestamp() * 1000))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions:
@@ -135,7 +146,7 @@ def kafka_options(
     return opts
 
 
-def read_kafka(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest",
+def read_kafka(spark: SparkSession, servers: str, topics: list[str], starting: str | dt.datetime = "earliest",
                max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Change topics from a Kafka cluster as a stream (needs Spark's Kafka connector)."""
     reader = spark.readStream.format("kafka")

@@ -8,8 +8,9 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from changelake.plans import changelog
+from changelake.plans import transactions
 from changelake.streaming import jobs
+from changelake.streaming import transactions as whole
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 EPOCH = dt.datetime(1970, 1, 1)
@@ -42,11 +43,17 @@ ARROW_SCHEMA = pa.schema(
 )
 
 
-def write_files(feeds_dir, batches):
+def end_marker(tx_id, count, offset):
+    """A made-up marker that ends a source transaction of ``count`` changes."""
+    body = {"status": "END", "id": f"{tx_id}:999", "ts_ms": 1, "event_count": count, "data_collections": []}
+    return (b"{}", json.dumps(body).encode(), "dbserver1.transaction", 0, offset, dt.datetime(2024, 6, 1))
+
+
+def write_files(feeds_dir, batches, name="envelope_feed", first=0):
     """One Parquet file per micro-batch, in the order given (increasing modification times)."""
-    folder = f"{feeds_dir}/envelope_feed.parquet"
+    folder = f"{feeds_dir}/{name}.parquet"
     os.makedirs(folder, exist_ok=True)
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(batches, first):
         cols = list(zip(*rows))
         stamped = [t.replace(tzinfo=dt.timezone.utc) for t in cols[5]]
         table = pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip([*cols[:5], stamped], ARROW_SCHEMA)], schema=ARROW_SCHEMA)
@@ -102,7 +109,31 @@ def test_incomplete_transactions_are_skipped_whole(spark, workdir):
         envelope("imoveis", "c", 2, 6, t, 3, after, {"id": "7:6", "total_order": 2, "data_collection_order": 2}),
         # transaction 8: its first change is missing
         envelope("imoveis", "u", 1, 9, t, 4, {**after, "tipo": "Terreno"}, {"id": "8:9", "total_order": 2, "data_collection_order": 2}),
+        # transaction 9: its last change is missing, which only the marker tells
+        envelope("imoveis", "u", 2, 12, t, 5, {**after, "tipo": "Terreno"}, {"id": "9:12", "total_order": 1, "data_collection_order": 1}),
+        # transaction 10: whole, but its end was never announced
+        envelope("imoveis", "u", 2, 15, t, 6, {**after, "tipo": "Cobertura"}, {"id": "10:15", "total_order": 1, "data_collection_order": 1}),
     ]
     write_files(feeds, [rows])
-    got = {r["row_id"]: r["tipo"] for r in changelog.consistent_transaction_snapshot(spark, feeds).collect()}
+    write_files(feeds, [[end_marker(7, 2, 1), end_marker(8, 2, 2), end_marker(9, 2, 3)]], "transaction_feed")
+    got = {r["row_id"]: r["tipo"] for r in transactions.consistent_transaction_snapshot(spark, feeds).collect()}
     assert got == {1: "Loja", 2: "Casa"}
+
+
+def test_transactions_wait_for_their_end(spark, workdir):
+    """Changes, their copies and the markers arrive in any order over several micro-batches."""
+    t = dt.datetime(2024, 6, 1)
+    tx = lambda n, lsn, k: {"id": f"{n}:{lsn}", "total_order": k, "data_collection_order": k}
+    kind = lambda name: {"tipo": name, "condominio_id": 1, "valor": "AQ=="}
+    first, second = envelope("imoveis", "c", 1, 5, t, 1, kind("Casa"), tx(7, 5, 1)), envelope("imoveis", "c", 2, 6, t, 2, kind("Casa"), tx(7, 6, 2))
+    batches = [[first], [first], [second], [envelope("imoveis", "c", 1, 5, t, 9, kind("Casa"), tx(7, 5, 1))], [envelope("imoveis", "u", 2, 8, t, 10, kind("Loja"), tx(8, 8, 1))]]
+    markers = [[end_marker(7, 2, 1)], [end_marker(5, 0, 2)], [end_marker(7, 2, 3)], [end_marker(8, 2, 4)]]
+    seen = []
+    for n, rows in enumerate(batches):
+        feeds = f"{workdir}/feeds"
+        write_files(feeds, [rows], first=n)
+        write_files(feeds, [markers[n]] if n < len(markers) else [], "transaction_feed", first=n)
+        state = whole.stream_whole_transactions(spark, feeds, root=f"{workdir}/state")
+        seen.append({r["row_id"]: (r["tipo"], r["kafka_offset"]) for r in state.collect()})
+    complete = {1: ("Casa", 1), 2: ("Casa", 2)}
+    assert seen == [{}, {}, complete, {**complete, 1: ("Casa", 9)}, {**complete, 1: ("Casa", 9)}]
