@@ -7,10 +7,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.plans import changelog, constraints, erasure, pipeline, restated, star
-from changelake.sources.readers import kafka_options
+from changelake.plans import changelog, constraints, erasure, merge, pipeline, reconcile, restated, star
+from changelake.operators.changes import decode_columns
+from changelake.sources.deliveries import completed
+from changelake.sources.readers import KAFKA_SCHEMA, kafka_options
 from changelake.spec import MORADORES, PROPERTY_CATALOG, Catalog, TableSpec
-from changelake.streaming import jobs, replay
+from changelake.streaming import jobs, new_columns, replay
 from changelake.streaming.runner import await_all
 
 from .test_streaming import split_feed
@@ -129,3 +131,35 @@ def test_streamed_totals_equal_one_run_after_a_restart(spark, sf0001, workdir):
         shutil.copy(file, folder)
         got = jobs.streaming_daily_by_type(spark, f"{workdir}/feeds", root=f"{workdir}/lake")
     assert rows_of(got) == rows_of(jobs.streaming_daily_by_type(spark, sf0001))
+
+
+def test_only_key_ranges_that_differ_are_compared(spark, sf0001, workdir, monkeypatch):
+    monkeypatch.setattr(reconcile, "RANGE_ROWS", 100)
+    state = decode_columns(merge.merged_state(spark, sf0001), PROPERTY_CATALOG)
+    key = state.where("table_name = 'transacoes'").agg(F.min("row_id")).first()[0]
+    planted = (F.col("table_name") == "transacoes") & (F.col("row_id") == key)
+    other = state.withColumn("morador_id", F.when(planted, F.lit(-5)).otherwise(F.col("morador_id")))
+    other = other.withColumn("data_transacao", F.when(planted, F.lit(dt.date(1999, 1, 1))).otherwise(F.col("data_transacao")))
+    found = reconcile.differences(state, other, "left", "right", f"{workdir}/one")
+    assert [tuple(r) for r in found.collect()] == [("transacoes", key, "columns", "morador_id,data_transacao")]
+    sides = [spark.read.parquet(f"{workdir}/one/{name}") for name in ("left", "right")]
+    assert len(reconcile.ranges_that_differ(*sides)) == 1 < sides[0].select("key_range").distinct().count()
+    assert reconcile.differences(state, state, "left", "right", f"{workdir}/same").isEmpty()
+    assert [r.difference for r in reconcile.differences(state.where(~planted), other, "left", "right", f"{workdir}/gone").collect()] == ["right"]
+
+
+def test_new_columns_land_with_the_declared_ones(spark, workdir):
+    def feed(first, *bodies):
+        # Made-up messages of residents; the source gains columns over time.
+        rows = [(b"{}", b, "source.public.moradores", 0, first + k, dt.datetime(2024, 7, 1)) for k, b in enumerate(bodies)]
+        spark.createDataFrame(rows, KAFKA_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/feeds/change_feed.parquet")
+
+    feed(1, b'{"morador_id":1,"nome":"Ana"}')
+    assert new_columns.land_new_source_columns(spark, f"{workdir}/feeds", root=f"{workdir}/lake").isEmpty()
+    feed(2, b'{"morador_id":2,"nome":"Rui","email":"a\\n\\u00e9","Nome":1.50}', b'{"morador_id":3,"tags":["x", 1],"email":null}')
+    feed(1, b'{"morador_id":1,"nome":"Ana"}')
+    got = new_columns.land_new_source_columns(spark, f"{workdir}/feeds", root=f"{workdir}/lake").collect()
+    assert {(r.kafka_offset, r.column_name): r.value for r in got} == {(2, "email"): "a\n\u00e9", (2, "Nome"): "1.50", (3, "tags"): '["x",1]', (3, "email"): None}
+    table = new_columns.read_landed_table(spark, f"{workdir}/lake", "moradores")
+    assert sorted((r.morador_id, r.email) for r in table.collect()) == [(1, None), (2, "a\n\u00e9"), (3, None)]
+    assert completed(spark, f"{workdir}/lake")[0] == 0
