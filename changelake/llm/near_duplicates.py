@@ -5,8 +5,10 @@ at most H elements. Element hashes are dealt into segments; with segments worth
 in total, two linked sets must agree in one of them (pigeonhole). A plain segment is
 worth 1 and indexed by the hash of the set's part in it. A segment worth 2 is also
 indexed by that part with any one element left out, since then one difference is
-forgiven. How many segments get the second, dearer form is chosen for each size band
-from its number of sets: more sets mean more chance agreements of thin segments.
+forgiven. A part without elements says nothing, and very many sets have one; as linked
+sets also share one of their least elements, such a key is indexed once with each of
+these. So thin segments cost entries, and for each size band the number of segments of
+the dearer form is chosen that gives the fewest.
 """
 
 from __future__ import annotations
@@ -69,44 +71,49 @@ def size_bands(largest: int, num: int, den: int) -> list[tuple[int, int]]:
     return bands
 
 
+def least_shared(n: int, num: int, den: int) -> int:
+    """How many of its least elements a set of ``n`` needs so that linked sets share one of them."""
+    return n - -(-num * n // den) + 1
+
+
 def head_length(n: int, num: int, den: int) -> int:
     """How many of its least elements a set of ``n`` compares before it is indexed.
 
-    All but the share that must agree could be its own, so linked sets meet in the first
-    element after these; each further one is another element in which they must meet.
+    Linked sets meet in the first ``least_shared``; each further one is another element in
+    which they must meet.
     """
-    return n - -(-num * n // den) + 1 + n * num * (den - num) // (2 * den ** 2)
+    return least_shared(n, num, den) + n * num * (den - num) // (2 * den ** 2)
 
 
-def allocate(high: int, sets: int, num: int, den: int) -> tuple[int, int]:
-    """``(segments, of these worth 2)`` for sets of up to ``high`` elements, at the least expected cost.
+def allocate(high: int, num: int, den: int) -> tuple[int, int]:
+    """``(segments, of these worth 2)`` for sets of up to ``high`` elements, with the fewest index entries to expect.
 
-    The cost of a set is its index entries plus the elements read to refute chance
-    partners: sets that agree in a segment because both have nothing in it, or at most
-    one element where one difference is forgiven.
+    A set has one entry for each part, one for each element of a doubled part, and one for each
+    of its least elements where a part has nothing in it, or just one element that may be forgiven.
     """
     need = (den - num) * 2 * high // (den + num) + 1
     doubled = np.arange(need // 2 + 1)
     segments = need - doubled
     fill = high / segments
-    entries = segments + doubled * fill
-    chance = (segments - doubled) * np.exp(-2 * fill) + doubled * ((1 + fill) * np.exp(-fill)) ** 2
-    best = int(np.argmin(entries + sets * high * chance))
+    empty = (segments - doubled + doubled * (1 + fill)) * np.exp(-fill)
+    best = int(np.argmin(segments + doubled * fill + empty * (least_shared(high, num, den) - 1)))
     return int(segments[best]), int(doubled[best])
 
 
-def index_keys(grams: np.ndarray, band: int, segments: int, doubled: int) -> np.ndarray:
-    """Keys under which a set is indexed in one size band."""
+def index_keys(grams: np.ndarray, band: int, segments: int, doubled: int, least: int) -> np.ndarray:
+    """Keys under which a set is indexed in one size band; ``least`` of its elements join keys without a content."""
     part = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(segments + 1, dtype=np.uint64))
+    size = np.diff(cuts)
     values = mix(grams ^ STEPS[2])
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
     names = np.arange(segments, dtype=np.uint64) * STEPS[3] + np.array([band + 1], dtype=np.uint64) * STEPS[4]
     whole = sums[cuts[1:]] - sums[cuts[:-1]] + names
-    if doubled:
-        inner = part[:cuts[doubled]].astype(np.int64)
-        return mix(np.concatenate((whole, whole[inner] - values[:cuts[doubled]])))
-    return mix(whole)
+    empty = names[(size == 0) | ((size == 1) & (np.arange(segments) < doubled))]
+    inner = part[:cuts[doubled]].astype(np.int64)
+    several = size[inner] > 1
+    less_one = whole[inner[several]] - values[:cuts[doubled]][several]
+    return mix(np.concatenate((whole[size > 0], less_one, (empty[:, None] + mix(grams[:least] ^ STEPS[0])).ravel())))
 
 
 def linked_within(sets: list[np.ndarray], sides: np.ndarray, num: int, den: int) -> np.ndarray:
@@ -191,14 +198,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     common = head.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b").select("key")
     met = head.join(common, "key").distinct().groupBy("mark").agg(F.count("*").alias("met"))
     sets = stored(sets.join(met, "mark").where(f"met * {2 * den ** 3} > n * {num ** 2 * (den - num)}").drop("met"), "sets")
-    per_size = sets.groupBy(F.round(F.log(F.col("n").cast("double")) * 50).alias("step")).agg(F.max("n").alias("n"), F.count("*").alias("sets")).collect()
-    bands = size_bands(max((r["n"] for r in per_size), default=1), num, den)
+    bands = size_bands(sets.agg(F.max("n")).first()[0] or 1, num, den)
     lows = np.array([low for low, _ in bands])
-    members = np.zeros(len(bands) + 1, dtype=np.int64)
-    for r in per_size:
-        band = int(np.searchsorted(lows, r["n"], side="right")) - 1
-        members[band:band + 2] += r["sets"]
-    plan = [allocate(high, int(n), num, den) for (_, high), n in zip(bands, members, strict=False)]
+    plan = [allocate(high, num, den) for _, high in bands]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -211,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 band = int(np.searchsorted(lows, len(grams), side="right")) - 1
                 for b in (band, band + 1):
                     if b < len(plan):
-                        keys.append(index_keys(grams, b, *plan[b]))
+                        keys.append(index_keys(grams, b, *plan[b], least_shared(len(grams), num, den)))
                         marks.append(np.full(len(keys[-1]), mark, dtype=np.int64))
                         held += len(keys[-1])
                 if held > 500_000:

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.llm import byte_pairs
 from changelake.llm.common import with_python_column
 
+if TYPE_CHECKING:
+    import tiktoken
+
 #: How GPT-2 style vocabularies cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: Runs of white space on which the tokenizer's own pattern matcher may run out of stack.
+LONG_BLANK = re.compile(r"\s{50000}")
 
 
 def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """An encoding from the lines of a rank file, and the length in bytes of each token."""
+    import tiktoken
+
     pairs = [line.split() for line in ranks.splitlines() if line]
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
     lengths = np.zeros(max(merges.values()) + 1, dtype=np.int64)
@@ -29,13 +38,27 @@ def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), lengths
 
 
-def section_counts(encoding: tiktoken.Encoding, lengths: np.ndarray, text: str) -> list[int]:
+def encoder(ranks: bytes, encoding: tiktoken.Encoding) -> Callable[[str], np.ndarray]:
+    """Token ids of any text; the rare ones with very long blanks take the slower way."""
+    spare: list[byte_pairs.Encoder] = []
+
+    def encode(text: str) -> np.ndarray:
+        if not LONG_BLANK.search(text):
+            return np.asarray(encoding.encode_ordinary(text), dtype=np.int64)
+        if not spare:
+            spare.append(byte_pairs.Encoder(byte_pairs.Merges(byte_pairs.read_ranks(ranks)), PATTERN))
+        return spare[0].encode(pa.array([text])).values.to_numpy()
+
+    return encode
+
+
+def section_counts(encode: Callable[[str], np.ndarray], lengths: np.ndarray, text: str) -> list[int]:
     """Tokens of each line of a text; a token belongs to the line that holds its first byte."""
     if not text:
         return []
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     ends = np.append(np.flatnonzero(data == 10) + 1, len(data))  # a line break belongs to the line it ends
-    tokens = lengths[np.asarray(encoding.encode_ordinary(text), dtype=np.int64)]
+    tokens = lengths[encode(text)]
     starts = np.cumsum(tokens) - tokens
     return np.diff(np.searchsorted(starts, ends), prepend=0).tolist()
 
@@ -53,8 +76,9 @@ def count_tokens(docs: DataFrame, rank_file: str, text: str = "text", result: st
 
     def count(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding, lengths = load_encoding(sent.value)
+        encode = encoder(sent.value, encoding)
         for texts in arrays:
-            yield pa.array([section_counts(encoding, lengths, t.as_py() or "") for t in texts], pa.list_(pa.int64()))
+            yield pa.array([section_counts(encode, lengths, t.as_py() or "") for t in texts], pa.list_(pa.int64()))
 
     return with_python_column(docs, F.col(f"`{text}`"), result, T.ArrayType(T.LongType()), count)
 

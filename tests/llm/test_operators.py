@@ -267,6 +267,37 @@ def test_tokens_of_sections_add_up(spark, docs):
         assert sum(r.section_tokens) == len(encoding.encode_ordinary(r.text or ""))
 
 
+def test_tokens_of_lines_equal_those_of_their_bytes(spark):
+    """Each token counts for the line of its first byte, in texts with line breaks inside tokens and with endless blanks."""
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS)
+    with open(path, "rb") as file:
+        encoding, _ = token_counts.load_encoding(file.read())
+    texts = ["one\n\n\ntwo é\n", "\n", "a b", "x\n \n  y"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(9, "a" + " " * 2_000_000 + "\nb")]
+    got = {r.doc_id: r.section_tokens for r in token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()}
+    for i, text in enumerate(texts):
+        lines, at = [0] * (text.count("\n") + 1), 0
+        for token in encoding.encode_ordinary(text):
+            lines[text.encode()[:at].count(b"\n")] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+        assert got[i] == lines
+    assert len(got[9]) == 2 and got[9][0] > 1000 and got[9][1] == 1
+
+
+def test_unrelated_texts_share_no_index_key():
+    """Sets of random elements, of which many have segments with nothing in them."""
+    draw = np.random.default_rng(5)
+    for num in (80, 90):
+        keys = []
+        for _ in range(400):
+            grams = np.unique(draw.integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2))
+            segments, doubled = near_duplicates.allocate(1000, num, 100)
+            keys.append(np.unique(near_duplicates.index_keys(grams, 0, segments, doubled, near_duplicates.least_shared(len(grams), num, 100))))
+        assert np.unique(np.concatenate(keys), return_counts=True)[1].max() == 1
+
+
 def test_language_model_learns_held_out_text(spark):
     pattern = "the cat sat on the mat and the dog lay by the door "
     train = spark.createDataFrame([(i, pattern * 40) for i in range(40)], "doc_id long, text string").repartition(2)
