@@ -28,8 +28,8 @@ from changelake.llm.common import with_python_column
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_BITS = 256
-REMEMBERED = 300_000
-MERGED_AT_ONCE = 150_000
+REMEMBERED = 600_000
+MERGED_AT_ONCE = 250_000
 NONE = -1
 
 
