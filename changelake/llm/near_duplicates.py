@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.bytescan import WHITESPACE, WordScanner, mix, slices
@@ -158,6 +158,16 @@ def entries(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(marks))], names=["key", "mark"])
 
 
+def sharing_keys(entry: DataFrame) -> DataFrame:
+    """Rows of ``entry(key, mark)`` whose key has several marks, with the ``least`` of them.
+
+    Entries are by far the largest data of the join, so they are shuffled once, and never joined with their own summary.
+    """
+    own = Window.partitionBy("key")
+    ranged = entry.withColumn("least", F.min("mark").over(own)).withColumn("greatest", F.max("mark").over(own))
+    return ranged.where("least < greatest").drop("greatest")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                           num: int = 80, den: int = 100) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: groups of documents linked by similar word n-grams.
@@ -194,9 +204,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # A set whose head shares too few elements with other heads has no links and is not indexed.
     # Partners have at least num/den of its size, hence the cube.
-    head = source.select("text").mapInArrow(heads, "key long, mark long")
-    common = head.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a < b").select("key")
-    met = head.join(common, "key").distinct().groupBy("mark").agg(F.count("*").alias("met"))
+    met = sharing_keys(source.select("text").mapInArrow(heads, "key long, mark long")).groupBy("mark").agg(F.count_distinct("key").alias("met"))
     sets = stored(sets.join(met, "mark").where(f"met * {2 * den ** 3} > n * {num ** 2 * (den - num)}").drop("met"), "sets")
     bands = size_bands(sets.agg(F.max("n")).first()[0] or 1, num, den)
     lows = np.array([low for low, _ in bands])
@@ -224,8 +232,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     hopeful = source.join(sets.select("doc_id").distinct(), "doc_id", "left_semi")
     entry = hopeful.select("text").mapInArrow(index, "key long, mark long")
-    shared = entry.groupBy("key").agg(F.min("mark").alias("a"), F.max("mark").alias("last")).where("a < last")
-    candidates = entry.join(shared, "key").where("mark > a").select("a", F.col("mark").alias("b")).distinct()
+    candidates = sharing_keys(entry).where("mark > least").select(F.col("least").alias("a"), F.col("mark").alias("b")).distinct()
     groups = connected_components(candidates)
 
     # A group is checked in blocks of bounded size: every two of its blocks meet in one task.
@@ -234,6 +241,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     placed = (sized.join(blocks, "component")
               .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .select("doc_id", "component", "node", "side", "blocks"))
+    placed = stored(placed, "placed")  # its true size lets Spark choose a join that leaves other texts where they are
     texts = (source.join(placed, "doc_id").where("text is not null")
              .select("component", "node", "side", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "node", "side", "text"))
