@@ -22,9 +22,11 @@ BUCKETS = 10_000
 LABELLED_ROWS = 50_000
 #: Occurrences added to a bucket on both sides, so that rare sequences say little.
 PRIOR = 20
-#: Places for the weights of toxic words. Each word has two and counts with the lesser weight, so that others rarely share both.
-SLOTS = 1 << 17
-#: Steps of a stored weight for each unit. One byte per slot keeps the table a small constant in query plans.
+#: Places for the weights of toxic words: so many for each word, within these bounds. Each word has two places and counts with
+#: the lesser weight, so that others rarely share both. The table is part of query plans, whose texts Spark keeps.
+SLOTS_PER_WORD = 512
+LEAST_SLOTS, MOST_SLOTS = 1 << 12, 1 << 17
+#: Steps of a stored weight for each unit. A slot has one byte.
 STEPS = 8
 #: Toxic words occur in so many labelled toxic documents, and so much more often there (as a logarithm) than in others.
 LEAST_TOXIC = 5
@@ -163,8 +165,8 @@ def best_gap(scored: list[Row]) -> float | None:
     return threshold
 
 
-def slots_of(value: Column) -> tuple[Column, Column]:
-    return F.pmod(value, F.lit(SLOTS)).cast("int"), F.pmod(F.shiftright(value, 32), F.lit(SLOTS)).cast("int")
+def slots_of(value: Column, slots: int) -> tuple[Column, Column]:
+    return F.pmod(value, F.lit(slots)).cast("int"), F.pmod(F.shiftright(value, 32), F.lit(slots)).cast("int")
 
 
 class ToxicityModel(NamedTuple):
@@ -176,7 +178,7 @@ class ToxicityModel(NamedTuple):
         table = F.lit(self.weights)
 
         def step(done: Column, h: Column) -> Column:
-            weight = F.least(*[F.ascii(F.substring(table, k + 1, F.lit(1)).cast("string")) for k in slots_of(h)]) / STEPS
+            weight = F.least(*[F.ascii(F.substring(table, k + 1, F.lit(1)).cast("string")) for k in slots_of(h, len(self.weights))]) / STEPS
             here = F.greatest(F.lit(0.0), done["here"] + weight - WORD_COST)
             return F.struct(here.alias("here"), F.greatest(done["most"], here).alias("most"))
 
@@ -209,10 +211,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     weight = F.log(often / ((F.col("n") - F.col("toxic") + 0.5) / (n - n_toxic + 1)))
     words = (labelled("fits").select("toxic", F.explode(F.array_distinct("hashes")).alias("word"))
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= LEAST_TOXIC)
-             .select(*[k.alias(name) for k, name in zip(slots_of(F.col("word")), "ab", strict=True)], weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT))
-    weights = bytearray(SLOTS)
-    for *slots, w in words.collect():
-        for k in slots:
+             .select("word", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)).collect()
+    weights = bytearray(min(max(LEAST_SLOTS, 1 << (SLOTS_PER_WORD * len(words)).bit_length()), MOST_SLOTS))
+    for word, w in words:
+        for k in (word % len(weights), (word >> 32) % len(weights)):
             weights[k] = max(weights[k], min(round(w * STEPS), 127))
     model = ToxicityModel(bytes(weights), math.inf)
     score = F.round(model.toxicity(F.col("hashes")), 2)
