@@ -253,11 +253,32 @@ def test_mix_meets_targets(spark):
 
 def test_licenses(spark):
     rows = [(1, "x " * 100 + "Licensed under the Apache License, Version 2.0."), (2, "apache license"), (3, None), (4, "released under the MIT license")]
-    notices = spark.createDataFrame(license_notices.NOTICES, "license string, notice string")
+    notices = spark.createDataFrame(license_notices.NOTICES, license_notices.NOTICE_COLUMNS)
     got = {r.doc_id: r.licenses for r in license_notices.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()}
     assert got == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["MIT"]}
 
 
+def test_long_license_notices_are_told_apart(spark):
+    """Notices with other text around them, broken into comment lines; alike ones differ in a few words only."""
+    draw = random.Random(4)
+    expected, rows = {}, []
+    for license_, _, notice in license_notices.NOTICES:
+        words = notice.split()
+        lines = "\n * ".join(" ".join(words[k:k + 9]) for k in range(0, len(words), 9))
+        for _ in range(3):
+            around = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(draw.randrange(60))) for _ in "ab"]
+            expected[len(rows)] = [license_]
+            rows.append((len(rows), f"{around[0]}\n * {lines}\n{around[1]}"))
+    half = license_notices.BSD_CONDITIONS.split()
+    expected[len(rows)] = []
+    rows.append((len(rows), " ".join(half[:len(half) // 2])))
+    notices = spark.createDataFrame(license_notices.NOTICES, license_notices.NOTICE_COLUMNS)
+    got = {r.doc_id: r.licenses for r in license_notices.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()}
+    assert got == expected
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert license_notices.find_licenses(none, notices).count() == 0
+
+
 def test_tokens_of_sections_add_up(spark, docs):
     import os
 
