@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from changelake.sources.lake import new_run_dir
 
+FILTER_BITS = 1 << 26
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to a fresh table in the shared checkpoint folder and read it back.
@@ -31,6 +33,21 @@ def free_name(frame: DataFrame, base: str) -> str:
     return base
 
 
+def possible_rows(frame: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``column`` may be among those of ``wanted``; none that is gets lost.
+
+    Looks each value's hash up in a broadcast bitmap of ``FILTER_BITS`` bits (8 MB, whatever the
+    number of rows), so that what a later join can't use is never shuffled.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    bucket, bits = free_name(frame, "bucket"), free_name(frame, "bits")
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias(bucket)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias(bits))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return (frame.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col(bucket))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop(bucket, bits))
+
+
 def with_python_column(frame: DataFrame, text: Column, name: str, kind: T.DataType,
                        compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> DataFrame:
     """Add a column computed from one text column in Arrow batches, keeping every other column.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.bytescan import WHITESPACE, WordScanner, mix, slices
-from changelake.llm.common import free_name, stored
+from changelake.llm.common import free_name, possible_rows, stored
 from changelake.llm.components import connected_components
 
 GROUP_ELEMENTS = 1_000_000
@@ -230,8 +230,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             if keys:
                 yield entries(keys, marks)
 
-    hopeful = source.join(sets.select("doc_id").distinct(), "doc_id", "left_semi")
-    entry = hopeful.select("text").mapInArrow(index, "key long, mark long")
+    # Indexing a few sets too many does no harm, so no exact join has to move the texts.
+    entry = possible_rows(source, "doc_id", sets).select("text").mapInArrow(index, "key long, mark long")
     candidates = sharing_keys(entry).where("mark > least").select(F.col("least").alias("a"), F.col("mark").alias("b")).distinct()
     groups = connected_components(candidates)
 
@@ -241,8 +241,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     placed = (sized.join(blocks, "component")
               .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .select("doc_id", "component", "node", "side", "blocks"))
-    placed = stored(placed, "placed")  # its true size lets Spark choose a join that leaves other texts where they are
-    texts = (source.join(placed, "doc_id").where("text is not null")
+    placed = stored(placed, "placed")
+    texts = (possible_rows(source, "doc_id", placed).join(placed, "doc_id").where("text is not null")
              .select("component", "node", "side", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "node", "side", "text"))
 

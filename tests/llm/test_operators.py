@@ -19,6 +19,7 @@ from changelake.llm import (
     text_quality,
     token_counts,
 )
+from changelake.llm.common import possible_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, row string"
@@ -319,6 +320,17 @@ def test_unrelated_texts_share_no_index_key():
         assert np.unique(np.concatenate(keys), return_counts=True)[1].max() == 1
 
 
+def test_filter_before_a_join_loses_no_row(spark):
+    """Only rows that could not meet the others may be missing."""
+    rows = spark.range(20000).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("id"), F.lit("x").alias("bucket"))
+    wanted = rows.where("id % 7 = 0 or id is null").select("id")
+    got = possible_rows(rows, "id", wanted)
+    assert got.columns == rows.columns
+    assert got.where("id % 7 = 0").count() == wanted.where("id is not null").count()
+    assert got.where("id is null").count() == 200
+    assert got.where("id % 7 != 0").count() < 50
+
+
 def test_language_model_learns_held_out_text(spark):
     pattern = "the cat sat on the mat and the dog lay by the door "
     train = spark.createDataFrame([(i, pattern * 40) for i in range(40)], "doc_id long, text string").repartition(2)
