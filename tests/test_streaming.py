@@ -140,3 +140,18 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
     first_rows = rows_of(first, first.columns)
     second = job(spark, sf0001, root=root)
     assert rows_of(second, second.columns) == first_rows
+
+
+@pytest.mark.parametrize("job", [
+    jobs.daily_amount_with_watermark,
+])
+def test_number_of_micro_batches_does_not_follow_number_of_files(spark, sf0001, workdir, job):
+    for name in ("change_feed", "envelope_feed", "transaction_feed"):
+        folder, files = split_feed(sf0001, name, f"{workdir}/feeds", 5)
+        for file in files:
+            shutil.copy(file, folder)
+    for name in ("imoveis", "transacoes"):
+        shutil.copy(f"{sf0001}/{name}.parquet", f"{workdir}/feeds")
+    job(spark, f"{workdir}/feeds", root=f"{workdir}/lake")
+    batches = [n for folder, _, names in os.walk(f"{workdir}/lake") if folder.endswith("/commits") for n in names if n.isdigit()]
+    assert batches and max(map(int, batches)) <= 1  # one with data; a watermark may add one without
