@@ -145,6 +145,7 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
 @pytest.mark.parametrize("job", [
     jobs.daily_amount_with_watermark,
     jobs.ingest_envelope_changes,
+    jobs.ingest_flat_changes,
 ])
 def test_number_of_micro_batches_does_not_follow_number_of_files(spark, sf0001, workdir, job):
     for name in ("change_feed", "envelope_feed", "transaction_feed"):
