@@ -13,7 +13,7 @@ from changelake.operators.changes import distinct_messages, flat_rows
 from changelake.plans import changelog, merge
 from changelake.sources.readers import read_feed
 from changelake.spec import PROPERTY_CATALOG
-from changelake.streaming import jobs
+from changelake.streaming import jobs, new_columns, replay, transactions
 
 
 def split_feed(src_dir, name, dst_dir, parts):
@@ -146,6 +146,7 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
     jobs.daily_amount_with_watermark,
     jobs.ingest_envelope_changes,
     jobs.ingest_flat_changes,
+    new_columns.land_new_source_columns,
 ])
 def test_number_of_micro_batches_does_not_follow_number_of_files(spark, sf0001, workdir, job):
     for name in ("change_feed", "envelope_feed", "transaction_feed"):
