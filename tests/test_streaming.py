@@ -155,6 +155,7 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
     replay.replay_topic_from_time,
     jobs.windowed_change_counts,
     jobs.streaming_value_by_resident,
+    jobs.stream_table_counts,
 ])
 def test_number_of_micro_batches_does_not_follow_number_of_files(spark, sf0001, workdir, job):
     for name in ("change_feed", "envelope_feed", "transaction_feed"):
