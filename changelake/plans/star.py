@@ -57,11 +57,11 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, root: str | None =
     replaced in one step, after their references have been checked.
     """
     root = root or lake.new_run_dir(spark, "star")
-    log = change_log(spark, tables_dir)
+    # Each table is parsed from its own topic alone.
     for table in DIMENSIONS:
-        versions_of(log, table).write.mode("overwrite").parquet(f"{root}/versions/{table}")
+        versions_of(change_log(spark, tables_dir, tables=[table]), table).write.mode("overwrite").parquet(f"{root}/versions/{table}")
     versions = {table: spark.read.parquet(f"{root}/versions/{table}") for table in DIMENSIONS}
-    state = decoded_state(log.where(F.col("table_name") == "transacoes"))
+    state = decoded_state(change_log(spark, tables_dir, tables=["transacoes"]))
     facts = state.select(F.col("row_id").alias("transacao_id"), "lsn", "data_transacao", "valor_transacao", "imovel_id", "morador_id")
     facts = version_at(facts, versions["imoveis"], "imovel_id", DIMENSIONS["imoveis"], ("tipo", "condominio_id"))
     facts = version_at(facts, versions["moradores"], "morador_id", DIMENSIONS["moradores"])
