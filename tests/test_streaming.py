@@ -5,6 +5,7 @@ import json
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,28 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
     assert rows_of(second, second.columns) == first_rows
 
 
+@pytest.fixture(scope="module")
+def feeds_in_many_files(spark, tmp_path_factory):
+    """Made-up messages of every table, five files to a feed, and the raw tables."""
+    root = str(tmp_path_factory.mktemp("feeds"))
+    row = {f"{name}_id": 1 for name in ("transacao", "imovel", "morador", "condominio")} | {"data_transacao": 19900, "valor_transacao": "AQ=="}
+    for k in range(5):
+        change = {"before": None, "after": row, "op": "c", "ts_ms": 9000 + k, "source": {"ts_ms": 8000 + k, "lsn": k, "txId": k}}
+        sent = {"change_feed": [(f"source.public.{t}", row) for t in PROPERTY_CATALOG.names],
+                "envelope_feed": [(f"dbserver1.public.{t}", change) for t in PROPERTY_CATALOG.names],
+                "transaction_feed": [("dbserver1.transaction", {"status": "END", "id": f"{k}:{k}", "event_count": 4})]}
+        for feed, messages in sent.items():
+            os.makedirs(f"{root}/{feed}.parquet", exist_ok=True)
+            rows = [{"key": b"k", "value": json.dumps(body).encode(), "topic": topic, "partition": 0, "offset": k,
+                     "timestamp": dt.datetime(2024, 11, 1, tzinfo=dt.UTC)} for topic, body in messages]
+            table = pa.Table.from_pylist(rows)
+            pq.write_table(table.set_column(3, "partition", table["partition"].cast("int32")), f"{root}/{feed}.parquet/{k}.parquet")
+    raw = flat_rows(read_feed(spark, root, "change_feed"), PROPERTY_CATALOG)
+    for name in ("transacoes", "imoveis"):
+        raw.where(F.col("table_name") == name).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
 @pytest.mark.parametrize("job", [
     jobs.daily_amount_with_watermark,
     jobs.ingest_envelope_changes,
@@ -157,13 +180,7 @@ def test_stateful_jobs_restart_with_same_result(spark, sf0001, workdir, job):
     jobs.streaming_value_by_resident,
     jobs.stream_table_counts,
 ])
-def test_number_of_micro_batches_does_not_follow_number_of_files(spark, sf0001, workdir, job):
-    for name in ("change_feed", "envelope_feed", "transaction_feed"):
-        folder, files = split_feed(sf0001, name, f"{workdir}/feeds", 5)
-        for file in files:
-            shutil.copy(file, folder)
-    for name in ("imoveis", "transacoes"):
-        shutil.copy(f"{sf0001}/{name}.parquet", f"{workdir}/feeds")
-    job(spark, f"{workdir}/feeds", root=f"{workdir}/lake")
+def test_number_of_micro_batches_does_not_follow_number_of_files(spark, feeds_in_many_files, workdir, job):
+    job(spark, feeds_in_many_files, root=f"{workdir}/lake")
     batches = [n for folder, _, names in os.walk(f"{workdir}/lake") if folder.endswith("/commits") for n in names if n.isdigit()]
     assert batches and max(map(int, batches)) <= 1  # one with data; a watermark may add one without
