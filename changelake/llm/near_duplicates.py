@@ -1,14 +1,12 @@
 """Exact similarity join of documents on word n-grams, without comparing all pairs.
 
-Two sets of sizes up to U whose Jaccard similarity is at least ``num/den`` differ in
-at most H elements. Element hashes are dealt into segments; with segments worth H+1
-in total, two linked sets must agree in one of them (pigeonhole). A plain segment is
-worth 1 and indexed by the hash of the set's part in it. A segment worth 2 is also
-indexed by that part with any one element left out, since then one difference is
-forgiven. A part without elements says nothing, and very many sets have one; as linked
-sets also share one of their least elements, such a key is indexed once with each of
-these. So thin segments cost entries, and for each size band the number of segments of
-the dearer form is chosen that gives the fewest.
+Two linked sets differ in at most H elements, a number that follows from their sizes.
+Element hashes are dealt into S segments, more than H, so the sets have the same part in
+at least S - H of them. Each set therefore leaves out its S - H - 1 smallest parts, in an
+order that depends on a part's content alone, and is indexed by the H + 1 others: the
+largest part that both have in common is never left out. Small parts are what unrelated
+sets with a common passage would agree in. A part without elements is indexed only by very
+small sets, once with each of their least elements, as linked sets share one of these.
 """
 
 from __future__ import annotations
@@ -85,35 +83,29 @@ def head_length(n: int, num: int, den: int) -> int:
     return least_shared(n, num, den) + n * num * (den - num) // (2 * den ** 2)
 
 
-def allocate(high: int, num: int, den: int) -> tuple[int, int]:
-    """``(segments, of these worth 2)`` for sets of up to ``high`` elements, with the fewest index entries to expect.
+def most_differences(a: int, b: int, num: int, den: int) -> int:
+    """In how many elements linked sets of these sizes differ at most."""
+    return (a + b) * (den - num) // (den + num)
 
-    A set has one entry for each part, one for each element of a doubled part, and one for each
-    of its least elements where a part has nothing in it, or just one element that may be forgiven.
-    """
-    need = (den - num) * 2 * high // (den + num) + 1
-    doubled = np.arange(need // 2 + 1)
-    segments = need - doubled
-    fill = high / segments
-    empty = (segments - doubled + doubled * (1 + fill)) * np.exp(-fill)
-    best = int(np.argmin(segments + doubled * fill + empty * (least_shared(high, num, den) - 1)))
-    return int(segments[best]), int(doubled[best])
+
+def allocate(high: int, num: int, den: int) -> tuple[int, int]:
+    """``(segments, parts to index)`` for sets of up to ``high`` elements."""
+    indexed = most_differences(high, high, num, den) + 1
+    return indexed + indexed // 2, indexed
 
 
-def index_keys(grams: np.ndarray, band: int, segments: int, doubled: int, least: int) -> np.ndarray:
-    """Keys under which a set is indexed in one size band; ``least`` of its elements join keys without a content."""
+def index_keys(grams: np.ndarray, band: int, segments: int, indexed: int, least: int) -> np.ndarray:
+    """Keys of a set's ``indexed`` largest parts in one size band; ``least`` of its elements join parts without a content."""
     part = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(segments + 1, dtype=np.uint64))
     size = np.diff(cuts)
-    values = mix(grams ^ STEPS[2])
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams ^ STEPS[2]), dtype=np.uint64)))
     names = np.arange(segments, dtype=np.uint64) * STEPS[3] + np.array([band + 1], dtype=np.uint64) * STEPS[4]
-    whole = sums[cuts[1:]] - sums[cuts[:-1]] + names
-    empty = names[(size == 0) | ((size == 1) & (np.arange(segments) < doubled))]
-    inner = part[:cuts[doubled]].astype(np.int64)
-    several = size[inner] > 1
-    less_one = whole[inner[several]] - values[:cuts[doubled]][several]
-    return mix(np.concatenate((whole[size > 0], less_one, (empty[:, None] + mix(grams[:least] ^ STEPS[0])).ravel())))
+    whole = mix(sums[cuts[1:]] - sums[cuts[:-1]] + names)
+    largest = np.lexsort((whole, size))[segments - indexed:]
+    filled = size[largest] > 0
+    empty = whole[largest[~filled]]
+    return np.concatenate((whole[largest[filled]], mix(empty[:, None] + mix(grams[:least] ^ STEPS[0])).ravel()))
 
 
 def linked_within(sets: list[np.ndarray], sides: np.ndarray, num: int, den: int) -> np.ndarray:
@@ -208,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = stored(sets.join(met, "mark").where(f"met * {2 * den ** 3} > n * {num ** 2 * (den - num)}").drop("met"), "sets")
     bands = size_bands(sets.agg(F.max("n")).first()[0] or 1, num, den)
     lows = np.array([low for low, _ in bands])
-    plan = [allocate(high, num, den) for _, high in bands]
+    plan = [allocate(high, num, den)[0] for _, high in bands]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -219,9 +211,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                     continue
                 seen.add(mark)
                 band = int(np.searchsorted(lows, len(grams), side="right")) - 1
-                for b in (band, band + 1):
-                    if b < len(plan):
-                        keys.append(index_keys(grams, b, *plan[b], least_shared(len(grams), num, den)))
+                for b in range(band, min(band + 2, len(bands))):
+                    partner = min(len(grams) * den // num, bands[b][1])
+                    if partner >= bands[b][0]:
+                        indexed = most_differences(len(grams), partner, num, den) + 1
+                        keys.append(index_keys(grams, b, plan[b], indexed, least_shared(len(grams), num, den)))
                         marks.append(np.full(len(keys[-1]), mark, dtype=np.int64))
                         held += len(keys[-1])
                 if held > 500_000:

@@ -20,6 +20,7 @@ from changelake.llm import (
     token_counts,
 )
 from changelake.llm.common import possible_rows
+from changelake.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, row string"
@@ -320,6 +321,39 @@ def test_unrelated_texts_share_no_index_key():
         assert np.unique(np.concatenate(keys), return_counts=True)[1].max() == 1
 
 
+def test_unrelated_sets_with_a_common_passage_rarely_share_an_index_key():
+    """Else they would all be compared with each other, however many there are."""
+    draw = np.random.default_rng(6)
+    passage = draw.integers(0, 1 << 63, 10, dtype=np.uint64) * np.uint64(2)
+    keys = []
+    for _ in range(400):
+        grams = np.union1d(passage, draw.integers(0, 1 << 63, 290, dtype=np.uint64) * np.uint64(2))
+        keys.append(np.unique(near_duplicates.index_keys(grams, 0, *near_duplicates.allocate(len(grams), 80, 100), near_duplicates.least_shared(len(grams), 80, 100))))
+    found, times = np.unique(np.concatenate(keys), return_counts=True)
+    assert sum(np.isin(k, found[times > 1]).any() for k in keys) < 40
+
+
+@pytest.mark.parametrize("num", [50, 80, 90])
+def test_sets_at_the_limit_share_an_index_key(num):
+    draw = np.random.default_rng(num)
+    for n in [*range(1, 40), 300, 1000]:
+        plan = near_duplicates.allocate(n, num, 100)
+        for _ in range(20):
+            both = np.unique(draw.integers(0, 1 << 63, n + near_duplicates.most_differences(n, n, num, 100) // 2, dtype=np.uint64) * np.uint64(2))
+            sets = [both[:n], both[-n:]] if draw.random() < 0.5 else [np.sort(draw.permutation(both)[:n]), both[:n]]
+            shared = len(np.intersect1d(*sets))
+            if 100 * shared >= num * (2 * n - shared):
+                a, b = (near_duplicates.index_keys(s, 3, *plan, near_duplicates.least_shared(n, num, 100)) for s in sets)
+                assert np.intersect1d(a, b).size
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(k, k + 1) for k in range(10, 60)]
+    got = connected_components(spark.createDataFrame([*chain, (1, 5), (1, 7), (3, 3), (9, 8), (7, 1)], "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {k: 10 for k in range(10, 61)} | {1: 1, 5: 1, 7: 1, 3: 3, 8: 8, 9: 8}
+    assert len(got) == 57
+
+
 def test_filter_before_a_join_loses_no_row(spark):
     """Only rows that could not meet the others may be missing."""
     rows = spark.range(20000).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("id"), F.lit("x").alias("bucket"))
