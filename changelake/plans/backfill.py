@@ -7,6 +7,8 @@ of its message until the day of a later one, and is copied into the snapshots in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from changelake.spec import PROPERTY_CATALOG
 
 FIRST_DAY, LAST_DAY = dt.date(2024, 10, 1), dt.date(2024, 10, 31)
 ONE_DAY = dt.timedelta(days=1)
+DAYS_AT_ONCE = 31
 
 
 def utc_day(moment: str) -> Column:
@@ -54,14 +57,25 @@ def daily_changes(messages: DataFrame, first: dt.date, last: dt.date) -> DataFra
     return each.select("table_name", "row_id", "day", F.lag("now").over(key).alias("old"), "now", "until")
 
 
+def rows_of_days(changes: DataFrame, table: str, days: Sequence[dt.date]) -> DataFrame:
+    """A table's decoded rows as of the end of each day, with their ``snapshot_date``.
+
+    Each task reads a part of the changes for one day, so the copies for all days are neither
+    shuffled nor held together.
+    """
+    rows = changes.where((F.col("table_name") == table) & F.col("now").isNotNull())
+    fields = [f"now.fields.{c}" for c in PROPERTY_CATALOG[table].column_names]
+    return reduce(DataFrame.union, [
+        rows.where((F.col("day") <= F.lit(day)) & (F.col("until").isNull() | (F.col("until") > F.lit(day))))
+        .select(*fields, "now.kafka_offset", F.lit(day).alias("snapshot_date")) for day in days])
+
+
 def write_days(changes: DataFrame, root: str, table: str, first: dt.date, last: dt.date) -> None:
     """Replace a table's snapshots of the days that have rows; other days stay as they are."""
-    begin, end = F.greatest("day", F.lit(first)), F.coalesce(F.date_sub("until", 1), F.lit(last))
-    rows = changes.where((F.col("table_name") == table) & F.col("now").isNotNull() & (begin <= end))
-    rows = rows.select(*[f"now.fields.{c}" for c in PROPERTY_CATALOG[table].column_names], "now.kafka_offset",
-                       F.explode(F.sequence(begin, end)).alias("snapshot_date"))
-    (rows.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(f"{root}/{table}"))
+    days = [first + k * ONE_DAY for k in range((last - first).days + 1)]
+    for k in range(0, len(days), DAYS_AT_ONCE):
+        (rows_of_days(changes, table, days[k:k + DAYS_AT_ONCE]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_date").parquet(f"{root}/{table}"))
 
 
 def day_report(changes: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

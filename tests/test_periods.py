@@ -52,6 +52,20 @@ def test_days_without_rows_have_empty_snapshots(spark, sf0001, workdir):
     assert lake.read_snapshot(spark, f"{workdir}/transform", "imoveis", "1999-01-02").count() == 0
 
 
+def test_days_are_written_without_a_shuffle(spark, workdir):
+    """One row lives for 40 days, and changes on the 36th."""
+    first, names = dt.date(2024, 3, 1), PROPERTY_CATALOG["condominios"].column_names
+    days = [first + dt.timedelta(days=k) for k in range(40)]
+    schema = f"table_name string, day date, until date, now struct<kafka_offset: bigint, fields: struct<{', '.join(f'{c}: bigint' for c in names)}>>"
+    rows = [("condominios", days[0] - dt.timedelta(days=1), days[35], (5, (1,) * len(names))), ("condominios", days[35], None, (6, (2,) * len(names))),
+            ("condominios", days[3], None, None), ("imoveis", days[0], None, (7, (3,) * len(names)))]
+    changes = spark.createDataFrame(rows, schema)
+    assert "Exchange" not in backfill.rows_of_days(changes, "condominios", days[:3])._jdf.queryExecution().executedPlan().toString()
+    backfill.write_days(changes, workdir, "condominios", days[0], days[-1])
+    written = spark.read.parquet(f"{workdir}/condominios").select("snapshot_date", "kafka_offset", names[0]).collect()
+    assert sorted(map(tuple, written)) == [(day, 5 + (k >= 35), 1 + (k >= 35)) for k, day in enumerate(days)]
+
+
 def test_value_index_compares_properties_with_themselves(spark):
     draw = np.random.default_rng(5)
     months = [f"2024-{m:02}" for m in range(1, 8)]
