@@ -1,10 +1,11 @@
 """Training order and repetition of documents so that sources meet target weights over time.
 
 Each source has a weight schedule: its share of the words read at each moment of
-training, as a piecewise constant rate over equal phases. Its integral says how many
-of the source's words are due by any moment; turning that around gives every document
-(and every repetition of it) the moment at which it is due. Documents sorted by that
-moment form the curriculum.
+training, constant within each of three equal phases. The shares of all sources add up
+to one at every moment, so a moment is also the part of all words read by then. The
+integral of a share says how many of the source's words are due by any moment; turning
+that around gives every document (and every repetition of it) the moment at which it is
+due. Documents sorted by that moment form the curriculum.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from changelake.llm.common import free_name, stored
 
 MAX_PASSES = 3
 BUCKET_ROWS = 20_000
-#: Relative rate of a source in each of equally long phases, by its weight's place in the
-#: cycle: the lightest sources early, the heaviest late, with the same total each.
-SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
+#: How much more than its mean share a source gets in the first phase, and less in the last, by its
+#: weight's place in the cycle: the lightest sources early, the heaviest late.
+LEANS = (0.5, 0.0, -0.5)
 
 
 def word_count(text: Column) -> Column:
@@ -27,12 +28,13 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, passes: int = MAX_PASSES) -> DataFrame:
-    """``(source, docs, source_size, place, target)`` from ``(source, size)`` rows.
+    """``(source, docs, source_size, target, lean)`` from ``(source, size)`` rows.
 
     Sources in code point order, null last, weigh 1, 2, 3 and so on in turn. They share the
     size of the whole corpus by weight; none gets more than ``passes`` times its own size,
     and what it can't use goes to the others by weight. In order of size per weight, the
     sources that reach their limit come first, so one running sum settles all shares.
+    ``lean`` is the source's place in ``LEANS`` less the mean by target, which keeps the sum of all shares at one.
     """
     table = sizes.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("source_size"))
     table = table.withColumn("place", (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3)
@@ -46,24 +48,21 @@ def source_targets(sizes: DataFrame, passes: int = MAX_PASSES) -> DataFrame:
              .withColumn("settled", F.sum("weight").over(upto) - F.col("weight")))
     share = (F.col("total") - F.col("capped")) / (F.col("all_weight") - F.col("settled"))
     free = F.col("cap") >= share * F.col("weight")
-    table = table.withColumn("level", F.first(F.when(free, share), ignorenulls=True).over(ratio.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    whole = ratio.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    table = table.withColumn("level", F.first(F.when(free, share), ignorenulls=True).over(whole))
     target = F.least(F.col("cap").cast("double"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap").cast("double")))
-    return table.select("source", "docs", "source_size", "place", target.alias("target"))
+    own = F.get(F.array(*[F.lit(x) for x in LEANS]), F.col("place"))
+    table = table.withColumn("target", target).withColumn("own", own)
+    mean = F.try_divide(F.sum(F.col("own") * F.col("target")).over(whole), F.sum("target").over(whole))
+    return table.select("source", "docs", "source_size", "target", (F.col("own") - F.coalesce(mean, F.lit(0.0))).alias("lean"))
 
 
-def due_at(done: Column, place: Column) -> Column:
-    """When a source has been read up to the fraction ``done`` of its target: the inverse of its integrated schedule."""
-    moment = F.lit(1.0)
-    for k, rates in enumerate(SCHEDULES):
-        phases = len(rates)
-        reached, own = [0.0], F.lit(1.0)
-        for rate in rates:
-            reached.append(reached[-1] + rate / sum(rates))
-        for i in reversed(range(phases)):
-            inside = F.lit(i / phases) + (done - reached[i]) / (reached[i + 1] - reached[i]) / phases
-            own = F.when(done < reached[i + 1], inside).otherwise(own)
-        moment = F.when(place == k, own).otherwise(moment)
-    return moment
+def due_at(done: Column, lean: Column) -> Column:
+    """When a source has been read up to the fraction ``done`` of its target: the inverse of its integrated share."""
+    first, second = (1 + lean) / 3, (2 + lean) / 3
+    return (F.when(done < first, done / (1 + lean))
+            .when(done < second, F.lit(1 / 3) + done - first)
+            .otherwise(F.lit(2 / 3) + (done - second) / (1 - lean)))
 
 
 def mix_sources(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
@@ -72,8 +71,8 @@ def mix_sources(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: s
     Documents of a source are laid end to end in an order given by a hash of their id,
     pass after pass, up to the source's target; a document is taken as often as its middle
     lies before that. So a source's words miss the target by at most half a document, and
-    none is taken more than three times. ``positions`` holds the moment, from 0 to 1, of
-    each repetition.
+    none is taken more than three times. ``positions`` holds the moment of each repetition:
+    the part, from 0 to 1, of all words that the mix has read by then.
 
     A null or zero ``size`` is 0 and never taken; null sources form one source; null and
     repeated ids are placed one after the other; reruns agree; an empty table stays empty.
@@ -104,7 +103,7 @@ def mix_sources(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: s
     done = F.transform(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)), lambda k: F.try_divide(F.col("middle") + k * F.col("source_size"), F.col("target")))
     rows = rows.withColumn("middle", middle).withColumn("done", F.when(F.col("size") > 0, F.filter(done, lambda x: x < 1)).otherwise(F.array().cast("array<double>")))
     mix = F.struct("size", "source_size", "target", (F.size("done") * F.col("size")).alias("taken"),
-                   F.transform("done", lambda x: due_at(x, F.col("place"))).alias("positions"))
+                   F.transform("done", lambda x: due_at(x, F.col("lean"))).alias("positions"))
     return rows.select(*[F.col("row").getField(c).alias(c) for c in kept], mix.alias("mix"))
 
 

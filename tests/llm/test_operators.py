@@ -253,6 +253,19 @@ def test_mix_meets_targets(spark):
         assert all(m.taken <= 3 * m.size and len(m.positions) * m.size == m.taken for m in own)
 
 
+def test_mix_reads_as_many_words_in_each_phase(spark):
+    """Light sources come early and heavy ones late, but what one reads less, the others read more."""
+    rows = [(i, "abcd"[i % 4], i % 17) for i in range(4000)] + [(-1, "empty", 0)]
+    out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, n long"), F.col("n")).collect()
+    read = sorted((p, r.source, r.n) for r in out for p in r.mix.positions)
+    total, so_far = sum(n for *_, n in read), 0
+    for position, _, n in read:
+        so_far += n
+        assert abs(so_far / total - position) < 0.003
+    early, late = ({s: sum(n for p, x, n in read if x == s and low <= p < low + 1 / 3) for s in "abc"} for low in (0, 2 / 3))
+    assert early["a"] > late["a"] and early["c"] < late["c"]
+
+
 def test_licenses(spark):
     rows = [(1, "x " * 100 + "Licensed under the Apache License, Version 2.0."), (2, "apache license"), (3, None), (4, "released under the MIT license")]
     notices = spark.createDataFrame(license_notices.NOTICES, license_notices.NOTICE_COLUMNS)
