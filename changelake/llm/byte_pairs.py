@@ -14,9 +14,11 @@ import base64
 import os
 from collections.abc import Iterator
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_BITS = 256
 REMEMBERED = 600_000
 MERGED_AT_ONCE = 250_000
+JOINED_AT_ONCE = 500
 NONE = -1
 
 
@@ -94,7 +97,13 @@ class RankQueue:
 
 
 def merge_pieces(pieces: list[bytes], merges: Merges, one_by_one: bool = False) -> list[np.ndarray]:
-    """Token ids of each piece; no piece is empty.
+    """Token ids of each piece; no piece is empty."""
+    tokens, sizes = merge_all(pieces, merges, one_by_one)
+    return np.split(tokens, np.cumsum(sizes)[:-1])
+
+
+def merge_all(pieces: list[bytes], merges: Merges, one_by_one: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces in a row, and how many each piece has; no piece is empty.
 
     All merges of one rank are made at once, unless one of them allows a merge of lower
     rank, which would have to come before the rest. Vocabularies that were learned by
@@ -142,12 +151,18 @@ def merge_pieces(pieces: list[bytes], merges: Merges, one_by_one: bool = False)
         waiting[touched] = fresh
         again[owner[touched[(fresh != NONE) & (fresh < rank)]]] = True
         queue.push(fresh[fresh != NONE], touched[fresh != NONE])
-    ids = np.split(token[:n][is_part].astype(np.int32), np.cumsum(np.add.reduceat(is_part, np.append(0, ends[:-1]), dtype=np.int64))[:-1])
-    if again.any() and not one_by_one:
-        some = np.flatnonzero(again).tolist()
-        for i, right_ids in zip(some, merge_pieces([pieces[i] for i in some], merges, True), strict=True):
+    tokens, sizes = token[:n][is_part], np.add.reduceat(is_part, np.append(0, ends[:-1]), dtype=np.int64)
+    whole = np.fromiter((merges.ranks.get(p, NONE) for p in pieces), np.int32, len(pieces))
+    again &= (whole == NONE) & (not one_by_one)
+    unmerged = (whole != NONE) & (sizes > 1)  # tokens that no merges lead to
+    if again.any() or unmerged.any():
+        ids, some = np.split(tokens, np.cumsum(sizes)[:-1]), np.flatnonzero(again).tolist()
+        for i, right_ids in zip(some, merge_pieces([pieces[i] for i in some], merges, True) if some else [], strict=True):
             ids[i] = right_ids
-    return [np.array([merges.ranks[p]], dtype=np.int32) if p in merges.ranks else own for p, own in zip(pieces, ids, strict=True)]
+        for i in np.flatnonzero(unmerged).tolist():
+            ids[i] = whole[i:i + 1]
+        tokens, sizes = np.concatenate(ids), np.array([len(x) for x in ids])
+    return tokens, sizes
 
 
 class Numbers(dict):
@@ -173,8 +188,8 @@ class Encoder:
         for text in texts:
             if len(self.pieces) > REMEMBERED and not waiting:
                 self.forget()
-            number = self.pieces.__getitem__
-            waiting.append(np.fromiter((number(m[0]) for m in self.cut.finditer(text.as_py() or "")), np.int32))
+            found_pieces = map(itemgetter(0), self.cut.finditer(text.as_py() or ""))
+            waiting.append(np.fromiter(map(self.pieces.__getitem__, found_pieces), np.int32))
             if len(self.pieces) - len(self.starts) >= MERGED_AT_ONCE:
                 found, waiting = found + self.merge(waiting), []
         found += self.merge(waiting)
@@ -184,9 +199,9 @@ class Encoder:
         """Token ids of texts that are given as numbers of pieces."""
         new = [p.encode() for p in islice(self.pieces, len(self.starts) - 1, None)]
         if new:
-            ids = merge_pieces(new, self.merges)
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
-            self.tokens = np.concatenate((self.tokens, *ids))
+            tokens, sizes = merge_all(new, self.merges)
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+            self.tokens = np.concatenate((self.tokens, tokens))
         return [self.ids(pieces) for pieces in texts]
 
     def ids(self, pieces: np.ndarray) -> np.ndarray:
@@ -215,6 +230,15 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", result: st
     return with_python_column(docs, F.col(f"`{text}`"), result, T.ArrayType(T.IntegerType()), encode)
 
 
+def join_tokens(lists: pa.Array, names: pa.Array) -> pa.Array:
+    """The joined ``names`` of each list of ids; every id must have one."""
+    found = names.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("A token id is null or not in the vocabulary")
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)
+    return pc.binary_join(pa.LargeListArray.from_arrays(np.append(0, ends), found), pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
+
 def decode_tokens(tokens: DataFrame, rank_file: str, ids: str = "token_ids", result: str = "decoded") -> DataFrame:
     """All columns of ``tokens`` plus ``decoded``, the bytes that the token ids stand for.
 
@@ -226,8 +250,10 @@ def decode_tokens(tokens: DataFrame, rank_file: str, ids: str = "token_ids", res
 
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = {rank: token for token, rank in read_ranks(sent.value).items()}
+        names = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.large_binary())
         for lists in arrays:
-            yield pa.array([b"".join(map(spelled.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in lists], pa.binary())
+            parts = [join_tokens(lists[k:k + JOINED_AT_ONCE], names) for k in range(0, len(lists), JOINED_AT_ONCE)]
+            yield pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return with_python_column(tokens, F.col(f"`{ids}`"), result, T.BinaryType(), decode)
 
@@ -238,8 +264,10 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
     ``TOKENIZER_DIR`` names the folder of rank files by default.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), ranks)
-    decoded = decode_tokens(encoded.select("doc_id", "token_ids"), ranks)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    # Each step replaces the column that it reads, so that neither texts nor ids go through Python twice.
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    encoded = encode_texts(docs, ranks, result="text").withColumnRenamed("text", "ids")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return decode_tokens(digests, ranks, ids="ids", result="ids").select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("ids", 256).alias("decoded_sha256"))

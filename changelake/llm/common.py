@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from changelake.sources.lake import new_run_dir
 
 FILTER_BITS = 1 << 26
+#: Results go back to Spark in batches of so many rows, since each batch is in the executor's memory at once.
+ROWS_RETURNED = 1000
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -68,7 +70,9 @@ def with_python_column(frame: DataFrame, text: Column, name: str, kind: T.DataTy
                 yield batch.column(1)
 
         for result in compute(texts()):
-            yield pa.RecordBatch.from_arrays([held.pop(0), result], names=["row", "result"])
+            done = pa.RecordBatch.from_arrays([held.pop(0), result], names=["row", "result"])
+            for k in range(0, len(result), ROWS_RETURNED):
+                yield done.slice(k, ROWS_RETURNED)
 
     out = packed.mapInArrow(run, schema)
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], F.col("result").alias(name))

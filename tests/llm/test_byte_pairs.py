@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import pytest
 import tiktoken
@@ -78,5 +79,12 @@ def test_document_digests(spark, encoding, sf0001):
         assert r.decoded_sha256 == hashlib.sha256(docs[r.doc_id].encode()).hexdigest()
 
 
+def test_digests_send_texts_and_ids_through_python_once(spark, sf0001):
+    plan = byte_pairs.encoded_documents(spark, sf0001)._jdf.queryExecution().analyzed().toString()
+    carried = re.findall(r"struct\((.*?)\) AS row", plan)
+    assert len(carried) == 2
+    assert not any(re.search(r"\b(text|ids|token_ids)#", columns) for columns in carried)
+
+
 def test_rank_lines():
     assert byte_pairs.read_ranks(base64.b64encode(b" a") + b" 7\n") == {b" a": 7}
